@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelens.plans.inputs import curated_quotes
 from farelens.session import state_path
 from farelens.sources import feed_lines
 from farelens.sources.feed_store import FeedStore
+from farelens.sources.leg_store import LegSummaryStore
 from farelens.sources.tables import read_table, table_path
 from farelens.streaming.feeds import start_feed_stream
 
@@ -50,3 +52,15 @@ def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     query = start_feed_stream(spark, folder, store, file_glob=f"{LINES}.parquet")
     query.awaitTermination()
     return store.ledger()
+
+
+def leg_summary_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored leg summary of the historical quotes, with every newly
+    loaded drop file merged in once."""
+    root = state_path(spark, "leg_summary_upsert", table_path(folder, "itineraries"), table_path(folder, LINES))
+    store = LegSummaryStore(spark, root)
+    store.initialize(curated_quotes(spark, folder))
+    feed = FeedStore(spark, f"{root}/feed")
+    feed.load(_lines(spark, folder))
+    store.merge(feed.quotes())
+    return store.summary()

@@ -22,19 +22,13 @@ from pyspark.sql import types as T
 
 from farelens.schema import CURATED_COLUMNS, PARTITION_COLUMNS
 from farelens.sources import feed_lines
+from farelens.sources.paths import path_exists as _exists
 
 LEDGER_COLUMNS = ["fileName", "dropDay", "totalLines", "goodRows", "badLines", "blankLines"]
 QUARANTINE_COLUMNS = ["fileName", "lineNumber", "line", "reason"]
 LOADED_COLUMNS = ["fileName", "lineNumber", *CURATED_COLUMNS]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class FeedStore:
     """Loaded quotes, quarantine and ledger under one root folder."""
 
