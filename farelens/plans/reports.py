@@ -97,8 +97,11 @@ def top_equipment_by_count(spark: SparkSession, folder: str) -> DataFrame:
 
 _LEG_KEYS_SQL = ", ".join(LEG_KEYS)
 
-LEG_SUMMARY_SQL = f"""
-WITH curated AS ({CURATED_QUOTES_SQL}),
+
+def leg_summary_sql(curated_sql: str) -> str:
+    """DuckDB SQL of the leg summary over curated quotes given as SQL."""
+    return f"""
+WITH curated AS ({curated_sql}),
 legs AS (
   SELECT {_LEG_KEYS_SQL},
          sum(CAST(CAST(totalFare AS VARCHAR) AS DECIMAL(30, 6))) AS fareSum,
@@ -117,6 +120,9 @@ SELECT {_LEG_KEYS_SQL},
 FROM legs
 """
 
+
+LEG_SUMMARY_SQL = leg_summary_sql(CURATED_QUOTES_SQL)
+
 KNOWN_EQUIPMENT_SQL = f"""
 SELECT * FROM ({LEG_SUMMARY_SQL})
 WHERE segmentsEquipmentDescription IS NOT NULL AND segmentsEquipmentDescription <> '||'
@@ -133,11 +139,17 @@ _REPORT_MEASURES_SQL = """
        CAST(sum(duration) AS BIGINT) AS totalTravelDuration
 """
 
-AIRLINE_MONTHLY_SUMMARY_SQL = f"""
+
+def airline_monthly_summary_sql(legs_sql: str) -> str:
+    """DuckDB SQL of the airline-month report over leg rows given as SQL."""
+    return f"""
 SELECT segmentsAirlineName, year, month, {_REPORT_MEASURES_SQL}
-FROM ({LEG_SUMMARY_SQL}) GROUP BY segmentsAirlineName, year, month
+FROM ({legs_sql}) GROUP BY segmentsAirlineName, year, month
 """
 
+
+AIRLINE_MONTHLY_SUMMARY_SQL = airline_monthly_summary_sql(LEG_SUMMARY_SQL)
+
 EQUIPMENT_SUMMARY_SQL = f"""
 SELECT segmentsEquipmentDescription, {_REPORT_MEASURES_SQL}
 FROM ({KNOWN_EQUIPMENT_SQL}) GROUP BY segmentsEquipmentDescription
