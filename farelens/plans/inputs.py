@@ -18,9 +18,10 @@ def curated_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return curate(itineraries(spark, folder))
 
 
-# Curated quotes in DuckDB SQL over a view named `itineraries`. DuckDB counts
-# Sunday as weekday 0, hence the +1.
-CURATED_QUOTES_SQL = """
+def curated_quotes_sql(source: str = "itineraries") -> str:
+    """Curated quotes in DuckDB SQL over a raw quote relation. DuckDB counts
+    Sunday as weekday 0, hence the +1."""
+    return f"""
 SELECT legId, searchDate, flightDate, startingAirport, destinationAirport,
        travelDuration, isNonStop, totalFare, seatsRemaining, totalTravelDistance,
        segmentsAirlineName, segmentsEquipmentDescription,
@@ -29,10 +30,13 @@ SELECT legId, searchDate, flightDate, startingAirport, destinationAirport,
        CAST(year(flightDate) AS INTEGER) AS year,
        CAST(month(flightDate) AS INTEGER) AS month,
        CASE WHEN isNonStop THEN 1 ELSE 0 END AS isNonStopInt,
-       CASE WHEN regexp_full_match(travelDuration, 'PT([0-9]{1,6})H([0-9]{1,6})M')
-            THEN CAST(regexp_extract(travelDuration, 'PT([0-9]{1,6})H([0-9]{1,6})M', 1) AS INTEGER) * 60
-               + CAST(regexp_extract(travelDuration, 'PT([0-9]{1,6})H([0-9]{1,6})M', 2) AS INTEGER)
+       CASE WHEN regexp_full_match(travelDuration, 'PT([0-9]{{1,6}})H([0-9]{{1,6}})M')
+            THEN CAST(regexp_extract(travelDuration, 'PT([0-9]{{1,6}})H([0-9]{{1,6}})M', 1) AS INTEGER) * 60
+               + CAST(regexp_extract(travelDuration, 'PT([0-9]{{1,6}})H([0-9]{{1,6}})M', 2) AS INTEGER)
             ELSE 0 END AS duration,
        CAST(flightDate - searchDate AS INTEGER) AS diffSearchFlightDate
-FROM itineraries
+FROM {source}
 """
+
+
+CURATED_QUOTES_SQL = curated_quotes_sql()
