@@ -35,4 +35,7 @@ def weekday_name_of_number(day_number: Column) -> Column:
     """Full English name of a weekday number, 1 = Sunday ... 7 = Saturday."""
     # Weekday names in the order of day numbers 1 to 7.
     names = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
-    return F.element_at(F.array(*[F.lit(n) for n in names]), day_number)
+    lookup = F.lit(None).cast("string")
+    for number in range(7, 0, -1):
+        lookup = F.when(day_number == number, F.lit(names[number - 1])).otherwise(lookup)
+    return lookup
