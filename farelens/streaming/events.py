@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from farelens.operators import summaries
 from farelens.operators.curation import curate
@@ -78,10 +77,18 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 class QuoteEventPipeline:
     """Streaming jobs over event files in `source` under one state `root`."""
 
-    def __init__(self, spark: SparkSession, source: str, root: str, file_glob: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        root: str,
+        file_glob: str | None = None,
+        max_files_per_trigger: int | None = None,
+    ):
         self.spark = spark
         self.source = source
         self.file_glob = file_glob
+        self.max_files_per_trigger = max_files_per_trigger
         self.root = root.rstrip("/")
         self.curated_path = f"{self.root}/curated"
 
@@ -97,6 +104,8 @@ class QuoteEventPipeline:
         reader = self.spark.readStream.schema(EVENT_SCHEMA)
         if self.file_glob:
             reader = reader.option("pathGlobFilter", self.file_glob)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.source)
 
     def start_ingest(self, available_now: bool = True) -> StreamingQuery:
@@ -181,43 +190,66 @@ class QuoteEventPipeline:
         return self.spark.read.schema(schema).parquet(path)
 
     def start_daily_fare_summary(self, available_now: bool = True) -> StreamingQuery:
-        """Per search day and airline text; a group is emitted once the
-        stream's arrival time has passed its acceptance limit."""
+        """Per search day and airline text, over events that arrived before
+        midnight `ACCEPT_DAYS` days after the search day.
+
+        One running aggregate holds a row per (day, airline) plus a 'clock'
+        row with the latest arrival seen. Each batch publishes the days whose
+        acceptance limit the clock has passed. Acceptance is decided per
+        event, never by a watermark, so the result does not depend on how
+        the stream is cut into batches.
+        """
         close = F.to_timestamp_ntz(F.date_add("searchDate", ACCEPT_DAYS).cast("string"))
-        # Every event advances the watermark, late ones included; the state
-        # function counts only the accepted ones.
-        accepted = (
-            self.curated_stream()
-            .select(
-                "searchDate",
-                "segmentsAirlineName",
-                F.col("totalFare").cast("double").alias("fare"),
-                (F.col("arrivalTime") < close).alias("accepted"),
-                F.col("arrivalTime").cast("timestamp").alias("arrivalTs"),
-                close.cast("timestamp").alias("closeTs"),
-            )
-            .withWatermark("arrivalTs", "0 seconds")
+        accepted = F.col("arrivalTime") < close
+        day = F.struct(
+            F.lit("day").alias("kind"),
+            F.col("searchDate").alias("searchDate"),
+            F.col("segmentsAirlineName").alias("segmentsAirlineName"),
+            F.when(accepted, F.lit(1)).otherwise(F.lit(0)).alias("quote"),
+            F.when(accepted, F.col("totalFare").cast("double")).alias("fare"),
+            F.col("arrivalTime").alias("arrivalTime"),
         )
-        out = accepted.groupBy("searchDate", "segmentsAirlineName").applyInPandasWithState(
-            _daily_summary_state,
-            DAILY_SUMMARY_SCHEMA,
-            "quotes long, fares long, fareSum double, minFare double, maxFare double, closeMs long",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+        clock = F.struct(
+            F.lit("clock").alias("kind"),
+            F.lit(None).cast("date").alias("searchDate"),
+            F.lit(None).cast("string").alias("segmentsAirlineName"),
+            F.lit(0).alias("quote"),
+            F.lit(None).cast("double").alias("fare"),
+            F.col("arrivalTime").alias("arrivalTime"),
         )
+        rows = self.curated_stream().select(F.explode(F.array(day, clock)).alias("r")).select("r.*")
+        totals = rows.groupBy("kind", "searchDate", "segmentsAirlineName").agg(
+            F.sum("quote").cast("bigint").alias("quotes"),
+            F.avg("fare").alias("avgFare"),
+            F.min("fare").alias("minFare"),
+            F.max("fare").alias("maxFare"),
+            F.max("arrivalTime").alias("lastArrival"),
+        )
+        table = SnapshotTable(self.spark, f"{self.root}/daily_fare_summary")
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            now = batch.where(F.col("kind") == "clock").select(F.col("lastArrival").cast("string")).first()
+            if now is None or now[0] is None:
+                return
+            closed = batch.where(
+                (F.col("kind") == "day")
+                & (F.col("quotes") > 0)
+                & (F.to_timestamp_ntz(F.date_add("searchDate", ACCEPT_DAYS).cast("string")) <= F.lit(now[0]).cast("timestamp_ntz"))
+            )
+            table.write(closed.select(*[f.name for f in DAILY_SUMMARY_SCHEMA.fields]), batch_id)
+
         writer = (
-            out.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{self.root}/daily_fare_summary")
+            totals.writeStream.outputMode("complete")
+            .foreachBatch(publish)
             .option("checkpointLocation", self._checkpoint("daily_fare_summary"))
         )
         return self._trigger(writer, available_now).start()
 
     def daily_fare_summary(self) -> DataFrame:
-        path = f"{self.root}/daily_fare_summary"
-        if not path_exists(self.spark, path):
+        current = SnapshotTable(self.spark, f"{self.root}/daily_fare_summary").read()
+        if current is None:
             return self.spark.createDataFrame([], DAILY_SUMMARY_SCHEMA)
-        return self.spark.read.schema(DAILY_SUMMARY_SCHEMA).parquet(path)
+        return current.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SUMMARY_SCHEMA.fields])
 
 
 DAILY_SUMMARY_SCHEMA = T.StructType(
@@ -232,43 +264,6 @@ DAILY_SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _daily_summary_state(key, frames, state):
-    """Accumulate one (search day, airline) group; emit it when its
-    acceptance limit has passed the watermark."""
-    import pandas as pd
-
-    if state.hasTimedOut:
-        quotes, fares, fare_sum, lo, hi, _ = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "searchDate": [key[0]],
-                "segmentsAirlineName": [key[1]],
-                "quotes": [quotes],
-                "avgFare": [fare_sum / fares if fares else None],
-                "minFare": [lo if fares else None],
-                "maxFare": [hi if fares else None],
-            }
-        )
-        return
-    quotes, fares, fare_sum, lo, hi, close_ms = state.get if state.exists else (0, 0, 0.0, None, None, None)
-    for pdf in frames:
-        if close_ms is None and len(pdf):
-            close_ms = int(pd.Timestamp(pdf["closeTs"].iloc[0]).value // 1_000_000)
-        pdf = pdf[pdf["accepted"]]
-        quotes += len(pdf)
-        f = pdf["fare"].dropna()
-        if len(f):
-            fares += len(f)
-            fare_sum += float(f.sum())
-            lo = float(f.min()) if lo is None else min(lo, float(f.min()))
-            hi = float(f.max()) if hi is None else max(hi, float(f.max()))
-    if quotes == 0 and not state.exists:
-        return
-    state.update((quotes, fares, fare_sum, lo, hi, close_ms))
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-
-
 # The per-batch functions above run in Python workers; ship them by value so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
