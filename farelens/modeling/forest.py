@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.modeling.features import FeatureEncoder, fit_feature_encoder
+from farelens.operators.parallel import spread
 
 LABEL = "totalFare"
 NUM_TREES = 100
@@ -35,10 +36,11 @@ def fit_fare_model(train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEF
     """Fit encoders on `train`, then a regression forest on its feature vectors.
 
     The forest caches its own binned copy of the training rows, so the
-    input is not persisted here as well.
+    input is not persisted here as well. Few input splits are spread over
+    all cores first: the forest's per-level statistics run per partition.
     """
     encoder = fit_feature_encoder(train)
-    features = encoder.transform(train).select(
+    features = encoder.transform(spread(train)).select(
         encoder.output_col, F.col(LABEL).cast("double").alias("label")
     )
     forest = RandomForestRegressor(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.operators.curation import curate
+from farelens.operators.parallel import spread
 from farelens.schema import RAW_SCHEMA, SEGMENT_SCALAR_COLUMNS
 
 # One field after a comma: unquoted characters, or quoted runs (an
@@ -91,33 +92,45 @@ def values_parse(fields: Column) -> Column:
     return ok
 
 
+def _kind(fields: Column, text: Column, header: Column, line_number: Column) -> Column:
+    return (
+        F.when(line_number == 1, F.lit("file_header"))
+        .when(is_blank(text), F.lit("blank"))
+        .when(text == header, F.lit("header"))
+        .when(F.size(fields) != len(RAW_SCHEMA.fields), F.lit("field_count"))
+        .when(~values_parse(fields), F.lit("bad_value"))
+        .otherwise(F.lit("good"))
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its cleaned text, fields and kind: 'file_header' (line
-    1), 'blank', 'good', or one of the quarantine reasons."""
+    """Each line with its fields and kind: 'file_header' (line 1), 'blank',
+    'good', or one of the quarantine reasons."""
     text = strip_carriage_return(F.col("line"))
-    prepared = lines.select("fileName", "lineNumber", "line", text.alias("text"))
+    prepared = spread(lines).select("fileName", "lineNumber", "line", text.alias("text"))
     headers = prepared.where(F.col("lineNumber") == 1).select("fileName", F.col("text").alias("headerText"))
     # One header row per file; at runtime adaptive execution broadcasts it
     # when small and splits a skewed file otherwise.
     joined = prepared.join(headers, "fileName", "left")
-    fields = split_fields(F.col("text"))
-    kind = (
-        F.when(F.col("lineNumber") == 1, F.lit("file_header"))
-        .when(is_blank(F.col("text")), F.lit("blank"))
-        .when(F.col("text") == F.col("headerText"), F.lit("header"))
-        .when(F.size(F.col("fields")) != len(RAW_SCHEMA.fields), F.lit("field_count"))
-        .when(~values_parse(F.col("fields")), F.lit("bad_value"))
-        .otherwise(F.lit("good"))
+    # Bind the split fields once (a one-element array mapped by a lambda), so
+    # a filter on the kind that Catalyst moves below this projection does
+    # not repeat the split for every field it tests.
+    parsed = F.transform(
+        F.array(split_fields(F.col("text"))),
+        lambda f: F.struct(
+            f.alias("fields"), _kind(f, F.col("text"), F.col("headerText"), F.col("lineNumber")).alias("kind")
+        ),
+    )[0]
+    return joined.select("fileName", "lineNumber", "line", parsed.alias("parsed")).select(
+        "fileName", "lineNumber", "line", "parsed.fields", "parsed.kind"
     )
-    with_fields = joined.select("fileName", "lineNumber", "line", "text", "headerText", fields.alias("fields"))
-    return with_fields.select("fileName", "lineNumber", "line", "fields", kind.alias("kind"))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Lenient scan: every non-blank line after line 1 (a repeated header
     too) as fileName, lineNumber and the 27 typed raw columns."""
     text = strip_carriage_return(F.col("line"))
-    kept = lines.where((F.col("lineNumber") != 1) & ~is_blank(text))
+    kept = spread(lines).where((F.col("lineNumber") != 1) & ~is_blank(text))
     fields = split_fields(text)
     return kept.select("fileName", "lineNumber", fields.alias("fields")).select(
         "fileName", "lineNumber", *typed_columns(F.col("fields"))
