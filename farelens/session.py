@@ -44,5 +44,8 @@ def input_tag(*parts: str) -> str:
 
 
 def state_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for one job's durable state over the given inputs."""
-    return f"{checkpoint_root(spark).rstrip('/')}/farelens/{job}/{input_tag(*inputs)}"
+    """Folder for one job's durable state over the given inputs, per library
+    version (a new version never resumes state laid out by an older one)."""
+    from farelens import __version__
+
+    return f"{checkpoint_root(spark).rstrip('/')}/farelens/{job}/{input_tag(__version__, *inputs)}"
