@@ -13,8 +13,8 @@ from farelens.sources.tables import read_table
 
 FARE = "totalFare"
 
-# Rank error of the original job's quartile sketch.
-ORIGINAL_RANK_ERROR = 0.1
+# Rank error of the quick, coarse quartile sketch.
+QUICK_RANK_ERROR = 0.1
 
 
 def null_fare_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,16 +94,16 @@ def fare_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Quartiles at rank error 0.1, as the original profile takes them, with fences."""
+    """Quick quartiles from a sketch at rank error 0.1, with their fences."""
     raw = itineraries(spark, folder).select(FARE)
-    fences = profiling.iqr_fences(raw, FARE, relative_error=ORIGINAL_RANK_ERROR)
+    fences = profiling.iqr_fences(raw, FARE, relative_error=QUICK_RANK_ERROR)
     return profiling.fences_frame(raw, fences)
 
 
 def approx_outlier_count(spark: SparkSession, folder: str) -> DataFrame:
     """Outliers against fences from rank-error-0.1 quartiles."""
     raw = itineraries(spark, folder).select(FARE)
-    q1, q3 = approx_quantiles(raw, FARE, profiling.QUARTILES, ORIGINAL_RANK_ERROR)
+    q1, q3 = approx_quantiles(raw, FARE, profiling.QUARTILES, QUICK_RANK_ERROR)
     fences = profiling.Fences(q1, q3)
     return raw.agg(
         F.lit(fences.lower).cast("double").alias("lowerFence"),

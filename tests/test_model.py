@@ -66,7 +66,7 @@ def test_encoder_slots(spark, eligible):
     assert len(names) == widths["startingAirport"] + widths["destinationAirport"] + 2
 
 
-def test_score_fare_requests_contract(spark, medium_dir):
+def test_score_fare_requests_prices_every_request(spark, medium_dir):
     out = models.score_fare_requests(spark, medium_dir)
     requests = spark.read.parquet(f"{medium_dir}/fare_requests.parquet")
     assert out.count() == requests.count()
