@@ -65,14 +65,16 @@ def fences_frame(spark_df: DataFrame, fences: Fences) -> DataFrame:
 
 
 def outside_fences(column: str, fences: Fences) -> Column:
-    """True when the value, as a double, lies strictly outside the fences.
+    """True when the value, as a double, lies strictly outside the fences;
+    null for a null value, false everywhere when there are no fences.
 
-    Null values, and every value when there are no fences, give false.
+    A plain comparison with literals, so Parquet row groups whose fare range
+    lies inside the fences are skipped.
     """
     if fences.lower is None:
         return F.lit(False)
     x = F.col(column).cast("double")
-    return F.coalesce((x < F.lit(fences.lower)) | (x > F.lit(fences.upper)), F.lit(False))
+    return (x < F.lit(fences.lower)) | (x > F.lit(fences.upper))
 
 
 def outliers(df: DataFrame, column: str, fences: Fences) -> DataFrame:
