@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,22 +67,46 @@ class FeatureEncoder:
         return names + list(NUMERIC_FEATURES)
 
 
+def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> list[list[str]]:
+    """Codes of each column by frequency (ties by code point), as a list per
+    column. One scan counts (column, code) pairs; each column's top
+    MAX_CODES_PER_COLUMN + 1 codes are taken with a per-partition top-k, so
+    a bounded number of rows reaches the driver. More codes than that raise."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("code")) for c in columns]))
+    counts = (
+        df.select(pairs.alias("p"))
+        .select("p.column", "p.code")
+        .where(F.col("code").isNotNull())
+        .groupBy("column", "code")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    top = None
+    for c in columns:
+        part = counts.where(F.col("column") == c).orderBy(F.col("rows").desc(), F.col("code").asc())
+        part = part.limit(MAX_CODES_PER_COLUMN + 1)
+        top = part if top is None else top.union(part)
+    found: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+    for r in top.collect():
+        found[r["column"]].append((-r["rows"], r["code"]))
+    labels = []
+    for c in columns:
+        codes = [code for _, code in sorted(found[c])]
+        if len(codes) > MAX_CODES_PER_COLUMN:
+            raise ValueError(f"{c} has more than {MAX_CODES_PER_COLUMN} distinct codes; too many to one-hot encode")
+        labels.append(codes)
+    return labels
+
+
 def fit_feature_encoder(train: DataFrame, output_col: str = "features") -> FeatureEncoder:
     """Learn the airport codes from `train` and build the feature pipeline.
 
-    The indexer is fitted once over both columns (one pass); the model keeps
-    every code but the least frequent one, and maps the rest to the
-    'unknown' index, which the encoder leaves as all zeros.
+    Each column keeps every code but the least frequent one; the rest,
+    unseen codes and null included, map to the 'unknown' index, which the
+    encoder leaves as all zeros.
     """
     index_cols = [f"{c}_idx" for c in AIRPORT_COLUMNS]
     slot_cols = [f"{c}_slots" for c in AIRPORT_COLUMNS]
-    fitted = StringIndexer(
-        inputCols=list(AIRPORT_COLUMNS), outputCols=index_cols, stringOrderType="frequencyDesc"
-    ).fit(train)
-    labels = [list(codes) for codes in fitted.labelsArray]
-    for col, codes in zip(AIRPORT_COLUMNS, labels):
-        if len(codes) > MAX_CODES_PER_COLUMN:
-            raise ValueError(f"{col} has {len(codes)} distinct codes; at most {MAX_CODES_PER_COLUMN} can be one-hot encoded")
+    labels = airport_labels(train)
     kept = [codes[:-1] for codes in labels]
     # A column with a single code carries no information and gets no slots.
     encoded = [i for i, codes in enumerate(kept) if codes]
