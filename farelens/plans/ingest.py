@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from farelens.functions import duration_minutes, is_known_equipment
 from farelens.operators.curation import curate
 from farelens.plans.inputs import CURATED_QUOTES_SQL, itineraries
-from farelens.schema import CURATED_COLUMNS, RAW_COLUMNS
+from farelens.schema import CURATED_COLUMNS, RAW_COLUMNS, STORED_COLUMNS
 from farelens.session import state_path
 from farelens.sources import quote_files
+from farelens.sources.paths import path_exists
 from farelens.sources.tables import table_path
 
 
@@ -87,3 +88,32 @@ UNION ALL SELECT 'duration_unparsed', count(*) FILTER (WHERE duration = 0) FROM
 UNION ALL SELECT 'equipment_unknown', count(*) FILTER (WHERE segmentsEquipmentDescription IS NULL OR segmentsEquipmentDescription = '||') FROM itineraries
 UNION ALL SELECT 'fare_not_positive', count(*) FILTER (WHERE totalFare <= 0) FROM itineraries
 """
+
+
+def parquet_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write curated quotes partitioned by year and month (replacing earlier
+    output) and report what the folder holds: rows per partition."""
+    path = _output(spark, "parquet_partitioned_write", folder)
+    quote_files.write_curated(curate(itineraries(spark, folder)), path)
+    stored = quote_files.read_curated(spark, path)
+    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated store of the ingest job, discovered from its partition
+    folders (the ingest runs first when the store does not exist yet)."""
+    path = _output(spark, "ingest_quotes_to_parquet", folder)
+    if not path_exists(spark, path):
+        ingest_quotes(spark, itineraries(spark, folder), path)
+    return quote_files.read_curated(spark, path)
+
+
+PARQUET_PARTITIONED_WRITE_SQL = f"""
+SELECT year, month, count(*) AS rows FROM ({CURATED_QUOTES_SQL}) GROUP BY year, month
+"""
+
+STORED_QUOTES_SQL = f"SELECT {', '.join(STORED_COLUMNS)} FROM ({CURATED_QUOTES_SQL})"
+
+PARQUET_SCAN_SQL = STORED_QUOTES_SQL
+
+PARQUET_PARTITIONED_ROUNDTRIP_SQL = STORED_QUOTES_SQL

@@ -66,6 +66,12 @@ def random_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every eligible row tagged with its side under the leg hash split."""
+    rows = _eligible(spark, folder)
+    return rows.select("legId", "searchDate", "totalFare", splits.hash_side(F.col("legId"), SEED).alias("side"))
+
+
 def _hash_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return splits.hash_split(_eligible(spark, folder), SEED)
 
@@ -205,6 +211,10 @@ _SIDE_SQL = "CASE WHEN CAST(('0x' || substr(md5('42:' || legId), 1, 8)) AS UBIGI
 
 HASH_TRAIN_TEST_SPLIT_SQL = f"SELECT DISTINCT legId, {_SIDE_SQL} AS side FROM itineraries"
 
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT legId, searchDate, totalFare, {_SIDE_SQL} AS side FROM ({_COMPLETE_SQL}) WHERE totalFare IS NOT NULL
+"""
+
 MEAN_FARE_BASELINE_RMSE_SQL = f"""
 WITH e AS (SELECT *, {_SIDE_SQL} AS side FROM ({_COMPLETE_SQL}) WHERE totalFare IS NOT NULL),
 m AS (SELECT avg(CAST(totalFare AS DOUBLE)) AS trainMean FROM e WHERE side = 'train')

@@ -93,6 +93,28 @@ def top_equipment_by_count(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_k(report, ranking.sort_keys("count", ["segmentsEquipmentDescription"]), 20)
 
 
+def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest groups of each count report (legs, airline months,
+    equipment, search and flight weekdays) in one table: report, rank, group
+    (its keys as text, segments shown with '/') and count."""
+    curated = curated_quotes(spark, folder)
+    legs = summaries.leg_summary(curated)
+    reports = [
+        ("leg_summary", legs, LEG_KEYS),
+        ("airline_monthly_summary", summaries.airline_monthly_summary(legs), ["segmentsAirlineName", "year", "month"]),
+        ("equipment_summary", summaries.equipment_summary(legs), ["segmentsEquipmentDescription"]),
+        ("search_weekday_counts", summaries.weekday_counts(curated, "searchDayOfWeek"), ["searchDayOfWeek"]),
+        ("flight_weekday_counts", summaries.weekday_counts(curated, "flightDayOfWeek"), ["flightDayOfWeek"]),
+    ]
+    out = None
+    for name, report, keys in reports:
+        top = ranking.top_k(report.select(*keys, "count"), ranking.sort_keys("count", keys), 20)
+        label = F.concat_ws(" ", *[F.coalesce(fx.segment_label(F.col(k).cast("string")), F.lit("-")) for k in keys])
+        part = top.select(F.lit(name).alias("report"), "rank", label.alias("group"), "count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 # --- The same results in DuckDB SQL ---------------------------------------
 
 _LEG_KEYS_SQL = ", ".join(LEG_KEYS)
