@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelens.sources.paths import path_exists as _exists
 
@@ -54,7 +55,7 @@ class SnapshotTable:
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return True
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def read(self, schema: str | T.StructType | None = None) -> DataFrame | None:
         """The current snapshot, or None before the first commit."""
         head = self.latest()
         if head is None:
