@@ -117,6 +117,26 @@ class FeedStore:
             classified.unpersist()
 
 
+    def load_by_drop_day(self, lines: DataFrame) -> list[str]:
+        """Load pending files one drop day at a time, oldest day first; each
+        day commits on its own, so a stop keeps the days already finished.
+        Returns the load ids."""
+        pending = self.pending(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            day = feed_lines.drop_day(F.col("fileName"))
+            # One row per drop day reaches the driver.
+            days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy(F.col("d").asc_nulls_last()).collect()]
+            loads = []
+            for d in days:
+                picked = pending.where(day.isNull() if d is None else day == F.lit(d))
+                load_id = self.load(picked)
+                if load_id:
+                    loads.append(load_id)
+            return loads
+        finally:
+            pending.unpersist()
+
+
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("fileName", T.StringType()),

@@ -168,3 +168,25 @@ def test_interrupted_load_is_invisible_and_redone(spark):
     got = store.quotes().collect()
     assert len(got) == 1 and got[0]["duration"] == 65 and got[0]["totalFare"] == 12.5
     assert store.ledger().first()["dropDay"] == dt.date(2023, 3, 7)
+
+
+def test_stream_by_drop_day_equals_one_pass(spark, medium_dir):
+    from farelens.streaming.feeds import start_feed_stream
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    source = os.path.join(medium_dir, "quote_feed_lines.parquet")
+    table = pq.read_table(source)
+    names = sorted(set(table.column("fileName").to_pylist()))
+    # Two landing files, each holding whole drop files.
+    for i, part in enumerate((names[: len(names) // 2], names[len(names) // 2 :])):
+        mask = [n in part for n in table.column("fileName").to_pylist()]
+        pq.write_table(table.filter(mask), os.path.join(landing, f"lines-{i}.parquet"))
+    streamed = FeedStore(spark, tempfile.mkdtemp(prefix="feed-stream-"))
+    start_feed_stream(spark, landing, streamed, max_files_per_trigger=1).awaitTermination()
+    start_feed_stream(spark, landing, streamed, max_files_per_trigger=1).awaitTermination()
+    once = FeedStore(spark, tempfile.mkdtemp(prefix="feed-once-"))
+    once.load(spark.read.parquet(source))
+    assert streamed.quotes().exceptAll(once.quotes()).count() == 0
+    assert once.quotes().exceptAll(streamed.quotes()).count() == 0
+    assert sorted(streamed.ledger().collect()) == sorted(once.ledger().collect())
+    assert streamed.ledger().count() == len(names)
