@@ -52,9 +52,10 @@ ACCEPT_DAYS = 4
 def _earliest_per_event(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep, per eventId, the delivery with the earliest arrivalTime among
     the rows of this partition (vectorized with Arrow)."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows == 0:
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     order = pc.sort_indices(table, sort_keys=[("eventId", "ascending"), ("arrivalTime", "ascending")])
     table = table.take(order)
     ids = table.column("eventId").combine_chunks()

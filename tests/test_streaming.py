@@ -65,3 +65,23 @@ def test_leg_summary_after_restart(pipeline_run, medium_dir):
 
 def test_daily_summary_after_restart(pipeline_run, medium_dir):
     assert_same_rows(pipeline_run.daily_fare_summary(), duckdb_frame(medium_dir, STREAMING_DAILY_FARE_SUMMARY_SQL))
+
+
+def test_earliest_delivery_handles_empty_and_repeated_partitions():
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from farelens.streaming.events import _earliest_per_event
+
+    assert list(_earliest_per_event(iter([]))) == []
+    schema = pa.schema([("eventId", pa.int64()), ("arrivalTime", pa.timestamp("us")), ("v", pa.string())])
+    empty = pa.RecordBatch.from_pylist([], schema=schema)
+    t0 = dt.datetime(2023, 3, 6, 1)
+    rows = [
+        {"eventId": 2, "arrivalTime": t0 + dt.timedelta(hours=5), "v": "late copy"},
+        {"eventId": 1, "arrivalTime": t0, "v": "a"},
+        {"eventId": 2, "arrivalTime": t0 + dt.timedelta(hours=1), "v": "first"},
+    ]
+    out = pa.Table.from_batches(list(_earliest_per_event(iter([empty, pa.RecordBatch.from_pylist(rows, schema=schema)]))))
+    assert out.to_pylist() == [rows[1], rows[2]]
