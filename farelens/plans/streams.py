@@ -5,7 +5,6 @@ and returns the resulting table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.operators import summaries
 from farelens.operators.profiling import Fences, iqr_fences

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from farelens.schema import CURATED_COLUMNS, PARTITION_COLUMNS
 from farelens.sources import feed_lines
-from farelens.sources.paths import path_exists as _exists
+from farelens.sources.paths import path_exists
 
 LEDGER_COLUMNS = ["fileName", "dropDay", "totalLines", "goodRows", "badLines", "blankLines"]
 QUARANTINE_COLUMNS = ["fileName", "lineNumber", "line", "reason"]
@@ -41,7 +41,7 @@ class FeedStore:
 
     # -- reading ----------------------------------------------------------
     def _ledger_rows(self) -> DataFrame | None:
-        if not _exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return None
         return self.spark.read.parquet(self.ledger_path)
 
@@ -55,7 +55,7 @@ class FeedStore:
 
     def _committed(self, path: str, columns: list[str], schema: str) -> DataFrame:
         rows = self._ledger_rows()
-        if rows is None or not _exists(self.spark, path):
+        if rows is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         loads = rows.select("loadId").distinct()
         # The schema is given so that partition columns keep their types even

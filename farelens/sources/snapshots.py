@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelens.sources.paths import path_exists as _exists
+from farelens.sources.paths import path_exists
 
 
 class SnapshotTable:
@@ -25,7 +25,7 @@ class SnapshotTable:
         self.commits_path = f"{self.root}/_commits"
 
     def commits(self) -> DataFrame | None:
-        if not _exists(self.spark, self.commits_path):
+        if not path_exists(self.spark, self.commits_path):
             return None
         return self.spark.read.parquet(self.commits_path)
 

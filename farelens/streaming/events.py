@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelens.operators import summaries
 from farelens.operators.curation import curate
 from farelens.operators.profiling import Fences, outside_fences
-from farelens.schema import KEPT_COLUMNS, LEG_KEYS, PARTITION_COLUMNS, RAW_SCHEMA
+from farelens.schema import KEPT_COLUMNS, PARTITION_COLUMNS, RAW_SCHEMA
 from farelens.sources.leg_store import LEG_STATE_SCHEMA
 from farelens.sources.paths import path_exists
 from farelens.sources.quote_files import CURATED_SCHEMA
