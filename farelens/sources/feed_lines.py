@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens.operators.curation import curate
-from farelens.operators.parallel import spread
+from farelens.operators.parallel import broadcast_if_small, spread
 from farelens.schema import RAW_SCHEMA, SEGMENT_SCALAR_COLUMNS
 
 # One field after a comma: unquoted characters, or quoted runs (an
@@ -28,6 +28,9 @@ DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
 DECIMAL_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
+# Most file headers (about 1 KB each) joined to lines by broadcast.
+MAX_BROADCAST_HEADERS = 20_000
+
 # Reasons a line is set aside, in the order they are tested.
 REASONS = ("header", "field_count", "bad_value")
 
@@ -108,10 +111,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'good', or one of the quarantine reasons."""
     text = strip_carriage_return(F.col("line"))
     prepared = spread(lines).select("fileName", "lineNumber", "line", text.alias("text"))
-    headers = prepared.where(F.col("lineNumber") == 1).select("fileName", F.col("text").alias("headerText"))
-    # One header row per file; at runtime adaptive execution broadcasts it
-    # when small and splits a skewed file otherwise.
-    joined = prepared.join(headers, "fileName", "left")
+    headers = lines.where(F.col("lineNumber") == 1).select("fileName", strip_carriage_return(F.col("line")).alias("headerText"))
+    # One header row per file: broadcast when the count shows few files,
+    # otherwise a shuffled join that adaptive execution splits for a hot file.
+    joined = prepared.join(broadcast_if_small(headers, MAX_BROADCAST_HEADERS), "fileName", "left")
     # Bind the split fields once (a one-element array mapped by a lambda), so
     # a filter on the kind that Catalyst moves below this projection does
     # not repeat the split for every field it tests.

@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelens.operators.parallel import broadcast_if_small
 from farelens.schema import CURATED_COLUMNS, PARTITION_COLUMNS
 from farelens.sources import feed_lines
 from farelens.sources.paths import path_exists
 
+# Most ledger entries (file names or load ids) joined by broadcast.
+MAX_BROADCAST_FILES = 200_000
+
 LEDGER_COLUMNS = ["fileName", "dropDay", "totalLines", "goodRows", "badLines", "blankLines"]
 QUARANTINE_COLUMNS = ["fileName", "lineNumber", "line", "reason"]
 LOADED_COLUMNS = ["fileName", "lineNumber", *CURATED_COLUMNS]
@@ -57,11 +61,10 @@ class FeedStore:
         rows = self._ledger_rows()
         if rows is None or not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        loads = rows.select("loadId").distinct()
+        loads = broadcast_if_small(rows.select("loadId").distinct(), MAX_BROADCAST_FILES)
         # The schema is given so that partition columns keep their types even
         # when only the null partition exists.
         stored = self.spark.read.schema(f"{schema}, loadId string").parquet(path)
-        # Few loads: adaptive execution broadcasts this side at runtime.
         return stored.join(loads, "loadId", "left_semi").select(*columns)
 
     def quotes(self) -> DataFrame:
@@ -86,7 +89,8 @@ class FeedStore:
         rows = self._ledger_rows()
         if rows is None:
             return lines
-        return lines.join(rows.select("fileName"), "fileName", "left_anti")
+        finished = broadcast_if_small(rows.select("fileName"), MAX_BROADCAST_FILES)
+        return lines.join(finished, "fileName", "left_anti")
 
     def load(self, lines: DataFrame) -> str | None:
         """Load the not yet finished files among `lines`; returns the load id,
