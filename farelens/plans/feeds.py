@@ -25,11 +25,12 @@ def csv_quote_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Dropped lines that fail validation, with the first failing reason.
-
-    The loading job stores the same lines in its quarantine table.
-    """
-    return feed_lines.quarantined(feed_lines.classify_lines(_lines(spark, folder)))
+    """Dropped lines that fail validation, with the first failing reason,
+    from the quarantine table of the drop-file load (loading any file not
+    loaded yet), so they can be inspected and replayed."""
+    store = _store(spark, "csv_drop_ingest", folder)
+    store.load(_lines(spark, folder))
+    return store.quarantine()
 
 
 def _store(spark: SparkSession, job: str, folder: str) -> FeedStore:

@@ -190,3 +190,14 @@ def test_stream_by_drop_day_equals_one_pass(spark, medium_dir):
     assert once.quotes().exceptAll(streamed.quotes()).count() == 0
     assert sorted(streamed.ledger().collect()) == sorted(once.ledger().collect())
     assert streamed.ledger().count() == len(names)
+
+
+def test_quarantine_query_lists_every_bad_line(spark, medium_dir):
+    from farelens.plans import feeds
+
+    path = os.path.join(medium_dir, "quote_feed_lines.parquet")
+    rows = [tuple(r.values()) for r in pq.read_table(path).to_pylist()]
+    kinds = py_classify(rows)
+    want = sorted((fn, ln, line, kinds[(fn, ln)]) for fn, ln, line in rows if kinds[(fn, ln)] in feed_lines.REASONS)
+    got = sorted(tuple(r) for r in feeds.feed_line_quarantine(spark, medium_dir).collect())
+    assert got == want
