@@ -11,7 +11,7 @@ from farelens.operators.profiling import Fences, iqr_fences
 from farelens.plans.profiles import FARE_FENCES_SQL
 from farelens.plans.reports import airline_monthly_summary_sql, leg_summary_sql
 from farelens.session import state_path
-from farelens.sources.paths import path_exists
+from farelens.sources.snapshots import SnapshotTable
 from farelens.sources.tables import read_table, table_path
 from farelens.streaming.events import CURATED_EVENT_COLUMNS, QuoteEventPipeline
 
@@ -61,12 +61,12 @@ def streaming_daily_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _historical_fences(spark: SparkSession, folder: str, root: str) -> Fences:
     """Exact fare fences of the historical quotes, fixed at the first run so
     that a restarted stream keeps judging by the same fences."""
-    path = f"{root}/fare_fences"
-    if not path_exists(spark, path):
+    table = SnapshotTable(spark, f"{root}/fare_fences")
+    if table.latest() is None:
         raw = read_table(spark, folder, "itineraries").select("totalFare")
         fences = iqr_fences(raw, "totalFare")
-        spark.createDataFrame([(fences.q1, fences.q3)], "q1 double, q3 double").coalesce(1).write.parquet(path)
-    row = spark.read.parquet(path).first()
+        table.write(spark.createDataFrame([(fences.q1, fences.q3)], "q1 double, q3 double").coalesce(1), 0)
+    row = table.read("q1 double, q3 double").first()
     return Fences(row["q1"], row["q3"])
 
 
