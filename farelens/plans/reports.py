@@ -3,7 +3,7 @@ weekday counts and their top-20 rankings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens import functions as fx
@@ -115,6 +115,47 @@ def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _fare_measures() -> list:
+    fare = F.col("totalFare").cast("double")
+    return [
+        F.count(F.lit(1)).alias("quotes"),
+        F.avg(fare).alias("avgFare"),
+        F.min(fare).alias("minFare"),
+        F.max(fare).alias("maxFare"),
+    ]
+
+
+def route_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes and fares per origin, destination, flight year and month, with
+    the mean distance: route-level pricing at a glance."""
+    curated = curated_quotes(spark, folder)
+    return curated.groupBy("startingAirport", "destinationAirport", "year", "month").agg(
+        *_fare_measures(), F.avg("totalTravelDistance").alias("avgDistance")
+    )
+
+
+# Booking lead bands: first day of each band, in days before the flight.
+LEAD_BAND_STARTS = [0, 7, 14, 21, 28, 60]
+
+
+def lead_band(lead) -> Column:
+    """First day of the booking-lead band (-1 for quotes seen after the flight)."""
+    band = F.when(lead < 0, F.lit(-1))
+    for start, end in zip(LEAD_BAND_STARTS, LEAD_BAND_STARTS[1:] + [None]):
+        cond = lead >= start if end is None else (lead >= start) & (lead < end)
+        band = band.when(cond, F.lit(start))
+    return band
+
+
+def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Fares by booking-lead band per route: how prices move as the flight
+    nears (band -1 holds quotes seen after the flight)."""
+    curated = curated_quotes(spark, folder)
+    return curated.groupBy(
+        "startingAirport", "destinationAirport", lead_band(F.col("diffSearchFlightDate")).alias("leadBandStart")
+    ).agg(*_fare_measures())
+
+
 # --- The same results in DuckDB SQL ---------------------------------------
 
 _LEG_KEYS_SQL = ", ".join(LEG_KEYS)
@@ -225,3 +266,21 @@ TOP_EQUIPMENT_BY_COUNT_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY {_EQUIPMENT_ORDER_SQL}) AS INTEGER) AS rank, *
 FROM ({EQUIPMENT_SUMMARY_SQL}) ORDER BY {_EQUIPMENT_ORDER_SQL} LIMIT 20
 """
+
+ROUTE_MONTHLY_SUMMARY_SQL = f"""
+SELECT startingAirport, destinationAirport, year, month, count(*) AS quotes,
+       avg(CAST(totalFare AS DOUBLE)) AS avgFare, min(CAST(totalFare AS DOUBLE)) AS minFare,
+       max(CAST(totalFare AS DOUBLE)) AS maxFare, avg(totalTravelDistance) AS avgDistance
+FROM ({CURATED_QUOTES_SQL}) GROUP BY startingAirport, destinationAirport, year, month
+"""
+
+BOOKING_CURVE_SQL = f"""
+SELECT startingAirport, destinationAirport,
+       CAST(CASE WHEN diffSearchFlightDate < 0 THEN -1 WHEN diffSearchFlightDate < 7 THEN 0
+            WHEN diffSearchFlightDate < 14 THEN 7 WHEN diffSearchFlightDate < 21 THEN 14
+            WHEN diffSearchFlightDate < 28 THEN 21 WHEN diffSearchFlightDate < 60 THEN 28
+            WHEN diffSearchFlightDate >= 60 THEN 60 END AS INTEGER) AS leadBandStart,
+       count(*) AS quotes, avg(CAST(totalFare AS DOUBLE)) AS avgFare,
+       min(CAST(totalFare AS DOUBLE)) AS minFare, max(CAST(totalFare AS DOUBLE)) AS maxFare
+FROM ({CURATED_QUOTES_SQL}) GROUP BY 1, 2, 3
+"""
