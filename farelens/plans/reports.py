@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farelens import functions as fx
 from farelens.functions.dates import weekday_name_of_number
 from farelens.operators import curation, ranking, summaries
+from farelens.operators.group_quantiles import grouped_exact_quantiles
 from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes
 from farelens.schema import LEG_KEYS
 
@@ -156,6 +157,14 @@ def booking_curve(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(*_fare_measures())
 
 
+def booking_curve_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fare quartiles (observed fares) per route and booking-lead band,
+    found with per-group histogram passes rather than one task per group."""
+    curated = curated_quotes(spark, folder).withColumn("leadBandStart", lead_band(F.col("diffSearchFlightDate")))
+    keys = ["startingAirport", "destinationAirport", "leadBandStart"]
+    return grouped_exact_quantiles(curated, keys, "totalFare", [0.25, 0.5, 0.75], names=["q1", "median", "q3"])
+
+
 # --- The same results in DuckDB SQL ---------------------------------------
 
 _LEG_KEYS_SQL = ", ".join(LEG_KEYS)
@@ -284,3 +293,25 @@ SELECT startingAirport, destinationAirport,
        min(CAST(totalFare AS DOUBLE)) AS minFare, max(CAST(totalFare AS DOUBLE)) AS maxFare
 FROM ({CURATED_QUOTES_SQL}) GROUP BY 1, 2, 3
 """
+
+BOOKING_CURVE_QUARTILES_SQL = f"""
+WITH c AS (
+  SELECT startingAirport, destinationAirport,
+         CAST(CASE WHEN diffSearchFlightDate < 0 THEN -1 WHEN diffSearchFlightDate < 7 THEN 0
+              WHEN diffSearchFlightDate < 14 THEN 7 WHEN diffSearchFlightDate < 21 THEN 14
+              WHEN diffSearchFlightDate < 28 THEN 21 WHEN diffSearchFlightDate < 60 THEN 28
+              WHEN diffSearchFlightDate >= 60 THEN 60 END AS INTEGER) AS leadBandStart,
+         CAST(totalFare AS DOUBLE) AS x
+  FROM ({CURATED_QUOTES_SQL}) WHERE totalFare IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY startingAirport, destinationAirport, leadBandStart ORDER BY x) AS k,
+         count(*) OVER (PARTITION BY startingAirport, destinationAirport, leadBandStart) AS n
+  FROM c
+)
+SELECT startingAirport, destinationAirport, leadBandStart,
+       max(CASE WHEN k = GREATEST(1, CAST(ceil(0.25 * n) AS BIGINT)) THEN x END) AS q1,
+       max(CASE WHEN k = GREATEST(1, CAST(ceil(0.5 * n) AS BIGINT)) THEN x END) AS median,
+       max(CASE WHEN k = GREATEST(1, CAST(ceil(0.75 * n) AS BIGINT)) THEN x END) AS q3
+FROM r GROUP BY 1, 2, 3
+"""
