@@ -93,6 +93,18 @@ def fare_correlations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fare_drift_by_search_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search day: quotes with a fare, how many lie outside the exact
+    fences of all quotes, and that share, to watch for price shifts."""
+    raw = itineraries(spark, folder)
+    fences = _fare_fences(spark, folder)
+    priced = raw.where(F.col(FARE).isNotNull())
+    daily = priced.groupBy("searchDate").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count_if(profiling.outside_fences(FARE, fences)).alias("outliers")
+    )
+    return daily.withColumn("outlierShare", F.col("outliers") / F.col("quotes"))
+
+
 def fare_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Quick quartiles from a sketch at rank error 0.1, with their fences."""
     raw = itineraries(spark, folder).select(FARE)
@@ -186,3 +198,12 @@ SELECT CASE WHEN stddev_samp(CASE WHEN diffSearchFlightDate IS NOT NULL THEN tot
             THEN corr(totalFare, totalTravelDistance) END AS corrDistance
 FROM ({CURATED_QUOTES_SQL})
 """
+
+FARE_DRIFT_BY_SEARCH_DAY_SQL = f"""
+SELECT searchDate, count(*) AS quotes,
+       count(*) FILTER (WHERE CAST(totalFare AS DOUBLE) < f.lowerFence OR CAST(totalFare AS DOUBLE) > f.upperFence) AS outliers,
+       count(*) FILTER (WHERE CAST(totalFare AS DOUBLE) < f.lowerFence OR CAST(totalFare AS DOUBLE) > f.upperFence) / count(*) AS outlierShare
+FROM itineraries, ({FARE_FENCES_SQL}) f
+WHERE totalFare IS NOT NULL
+GROUP BY searchDate
+"""
