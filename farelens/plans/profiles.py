@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import curation, profiling, ranking
+from farelens.operators.group_quantiles import grouped_exact_quantiles
+from farelens.operators.parallel import broadcast_if_small
 from farelens.operators.quantiles import approx_quantiles
 from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes, itineraries
 from farelens.sources.tables import read_table
@@ -105,6 +107,33 @@ def fare_drift_by_search_day(spark: SparkSession, folder: str) -> DataFrame:
     return daily.withColumn("outlierShare", F.col("outliers") / F.col("quotes"))
 
 
+def fare_drift_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and search week (Monday start): quotes with a fare, those
+    outside the route's own exact 1.5 x IQR fences, and their share."""
+    routes = ["startingAirport", "destinationAirport"]
+    priced = itineraries(spark, folder).where(F.col(FARE).isNotNull())
+    quartiles = grouped_exact_quantiles(priced, routes, FARE, [0.25, 0.75], names=["q1", "q3"])
+    iqr = F.col("q3") - F.col("q1")
+    fences = quartiles.select(
+        *routes, (F.col("q1") - 1.5 * iqr).alias("lowerFence"), (F.col("q3") + 1.5 * iqr).alias("upperFence")
+    )
+    q, f = priced.alias("q"), broadcast_if_small(fences, 200_000).alias("f")
+    on = F.lit(True)
+    for c in routes:
+        on = on & q[c].eqNullSafe(f[c])
+    fare = F.col(f"q.{FARE}").cast("double")
+    outside = (fare < F.col("f.lowerFence")) | (fare > F.col("f.upperFence"))
+    joined = q.join(f, on).select(
+        *[F.col(f"q.{c}").alias(c) for c in routes],
+        F.date_trunc("week", F.col("q.searchDate")).cast("date").alias("searchWeek"),
+        outside.alias("outside"),
+    )
+    weekly = joined.groupBy(*routes, "searchWeek").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count_if(F.col("outside")).alias("outliers")
+    )
+    return weekly.withColumn("outlierShare", F.col("outliers") / F.col("quotes"))
+
+
 def fare_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Quick quartiles from a sketch at rank error 0.1, with their fences."""
     raw = itineraries(spark, folder).select(FARE)
@@ -207,3 +236,25 @@ FROM itineraries, ({FARE_FENCES_SQL}) f
 WHERE totalFare IS NOT NULL
 GROUP BY searchDate
 """
+
+FARE_DRIFT_BY_ROUTE_SQL = """
+WITH p AS (SELECT startingAirport, destinationAirport, searchDate, CAST(totalFare AS DOUBLE) AS x FROM itineraries WHERE totalFare IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY startingAirport, destinationAirport ORDER BY x) AS k,
+         count(*) OVER (PARTITION BY startingAirport, destinationAirport) AS n
+  FROM p
+),
+q AS (
+  SELECT startingAirport, destinationAirport,
+         max(CASE WHEN k = GREATEST(1, CAST(ceil(0.25 * n) AS BIGINT)) THEN x END) AS q1,
+         max(CASE WHEN k = GREATEST(1, CAST(ceil(0.75 * n) AS BIGINT)) THEN x END) AS q3
+  FROM r GROUP BY 1, 2
+),
+f AS (SELECT startingAirport, destinationAirport, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT p.startingAirport, p.destinationAirport, CAST(date_trunc('week', p.searchDate) AS DATE) AS searchWeek,
+       count(*) AS quotes, count(*) FILTER (WHERE p.x < f.lo OR p.x > f.hi) AS outliers,
+       count(*) FILTER (WHERE p.x < f.lo OR p.x > f.hi) / count(*) AS outlierShare
+FROM p JOIN f ON p.startingAirport IS NOT DISTINCT FROM f.startingAirport
+             AND p.destinationAirport IS NOT DISTINCT FROM f.destinationAirport
+GROUP BY 1, 2, 3
+"""
