@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ EXCEPTION_BYTES = 6
 FILE_TOKENS = 1 << 23
 BLOCKS_AT_ONCE = 256
 #: Encoded words a worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 FILES = "part long, number long, path string, n_documents long, n_tokens long"
 
@@ -144,20 +145,26 @@ class WordEncoder:
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set(words) - self.known.keys())
+        new = [word for word in set(words) if word not in self.known]
         if new:
             for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = np.array(code.ids, "<u4").tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, which so share the words it remembers."""
+    return WordEncoder(path)
+
+
 def token_writer(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Encodes a partition's documents in order and writes them to files."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        encoder, end, part = WordEncoder(tokenizer), np.array([end_id], "<u4"), TaskContext.get().partitionId()
+        encoder, end, part = word_encoder(tokenizer), np.array([end_id], "<u4"), TaskContext.get().partitionId()
         file, files = None, []
 
         def close() -> None:
