@@ -128,7 +128,7 @@ def drop_template_lines(documents: DataFrame) -> DataFrame:
     counts once however often its text is repeated. `documents` is read twice.
     """
     own = documents.select(F.struct("*").alias("own"), "text", F.xxhash64("text").alias("text_hash"))
-    joined = own.join(template_lines(own), "text_hash", "left")
+    joined = own.hint("merge").join(template_lines(own), "text_hash", "left")
     number = lambda line, i: ~F.array_contains("lines", i)
     left = F.array_join(F.filter(F.split("text", "\n", -1), number), "\n")
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(left)
@@ -138,5 +138,5 @@ def drop_template_lines(documents: DataFrame) -> DataFrame:
 
 
 def documents_without_templates(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without recurring template lines, with the length their texts had."""
+    """All documents without recurring template lines; other columns stay as they were."""
     return drop_template_lines(read_table(spark, folder, "documents"))
