@@ -31,9 +31,11 @@ SKETCH = 128
 TREES = 8
 #: Nodes of at most so many classes are compared exhaustively.
 SMALL_NODE = 64
-#: Levels below the root. What is still together then agrees on that many
-#: places and more; it is compared in random blocks, others in each tree.
+#: Levels below the root.
 DEPTH = 8
+#: A large node that holds this share of its parent consists of near copies of
+#: each other, which no branching parts.
+DENSE_SHARE = 0.8
 #: One node in so many branches by two places: 1.25 branches on average, the inverse of the similarity 0.8.
 SECOND_BRANCH = 4
 #: How far below the wanted similarity a sketch's estimate may lie: over 3 standard deviations.
@@ -77,28 +79,37 @@ def sketched(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def tree_nodes(classes: DataFrame) -> DataFrame:
-    """`node` and `class`: who is compared with whom, over all trees."""
+    """`node` and `class`: who is compared with whom, over all trees.
+
+    Large nodes branch on. Those of near copies, and what is left at the last
+    level, are compared in random blocks, others in each tree: members
+    of such a node have many links, so that blocks connect them.
+    """
 
     def child(node: F.Column, branch: int) -> F.Column:
         place = F.pmod(F.xxhash64(node, F.lit(branch)), F.lit(SKETCH)).cast("int")
         return F.xxhash64(node, F.lit(branch), F.substring(F.col("sketch"), place * 4 + 1, F.lit(4)))
 
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda tree: child(F.xxhash64(tree), 0)))
-    rows, done = classes.select("class", roots.alias("node")), []
+    rows = classes.select("class", roots.alias("node"), F.lit(None).cast("long").alias("parent"))
+    done = []
     for depth in range(DEPTH + 1):
         shared = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "tree-nodes")
         rows = written(rows.join(shared, "node"), "tree-members")
-        done.append(rows.where(F.col("members") <= SMALL_NODE).select("node", "class"))
-        rows = rows.where(F.col("members") > SMALL_NODE)
+        small = F.col("members") <= SMALL_NODE
+        dense = ~small & F.coalesce(F.col("members") >= DENSE_SHARE * F.col("parent"), F.lit(False)) | F.lit(depth == DEPTH) & ~small
+        block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("members") * 2 / SMALL_NODE))
+        done.append(rows.where(small).select("node", "class"))
+        done.append(rows.where(dense).select(F.xxhash64("node", block).alias("node"), "class"))
+        rows = rows.where(~small & ~dense)
         if rows.isEmpty():
-            return union(done)
-        if depth < DEPTH:
-            second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(SECOND_BRANCH)) == 0
-            node = F.col("node")
-            branches = F.when(second, F.array(child(node, 1), child(node, 2))).otherwise(F.array(child(node, 1)))
-            rows = rows.join(classes.select("class", "sketch"), "class").select("class", F.explode(branches).alias("node"))
-    block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("members") * 2 / SMALL_NODE))
-    return union([*done, rows.select(F.xxhash64("node", block).alias("node"), "class")])
+            break
+        second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(SECOND_BRANCH)) == 0
+        node = F.col("node")
+        branches = F.when(second, F.array(child(node, 1), child(node, 2))).otherwise(F.array(child(node, 1)))
+        sketches = classes.select("class", "sketch")
+        rows = rows.join(sketches, "class").select("class", F.explode(branches).alias("node"), F.col("members").alias("parent"))
+    return union(done)
 
 
 def union(frames: list[DataFrame]) -> DataFrame:
