@@ -95,7 +95,7 @@ def template_lines(documents: DataFrame) -> DataFrame:
     """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
     lines = written(documents.select("text_hash", "text").mapInArrow(place_lines, LINES), "placed-lines")
     leaves = written(shared_by(lines, "leaf").select("leaf"), "shared-leaves")
-    lines = written(lines.join(leaves, "leaf"), "shared-lines")
+    lines = written(lines.join(leaves, "leaf").dropDuplicates(["text_hash", "line"]), "shared-lines")
     fields = lines.select("text_hash", "line", "anchor", "leaf", F.posexplode("fields").alias("place", "field"))
     constant = written(shared_by(fields, "leaf", "place", "field").select("leaf", "place", "field"), "constant-fields")
     found = (

@@ -214,7 +214,8 @@ def fit_label_model(finds: DataFrame, voters: Voters) -> LabelModel:
         repeats = np.zeros((size, size))
         for kind in (0, 1):
             rate = fired[:, kind] / max(1.0, documents[kind])
-            spread = np.sqrt(np.outer(rate * (1 - rate), rate * (1 - rate))) + 1e-9
+            deviation = np.sqrt(np.maximum(rate * (1 - rate), 0))
+            spread = np.outer(deviation, deviation) + 1e-9
             together = (pairs[kind] / max(1.0, documents[kind]) - np.outer(rate, rate)) / spread
             repeats = np.maximum(repeats, np.clip(together, 0, 1))
         np.fill_diagonal(repeats, 1)

@@ -92,7 +92,8 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     the query's own id are left out; ties go to the smaller `vec_id`. Rows
     with a null id or vector or a null component take no part; vectors only
     meet vectors of their own length, and empty ones meet none. Repeated
-    queries are answered once, repeated candidates each count. The result
+    queries are answered once, repeated candidates each count. Scores must fit
+    64 bits. The result
     has `query_id`, `query_hash`, `rank`, `vec_id` and `score`.
     """
     usable = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull())
