@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 AIRPORT_COLUMNS = ("startingAirport", "destinationAirport")
 NUMERIC_FEATURES = ("diffSearchFlightDate", "totalTravelDistance")
 
-# A one-hot vector with more slots than this would not fit a tree model's
-# split statistics; fail instead of building it.
-MAX_CODES_PER_COLUMN = 10_000
 
 
 def airport_index(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> DataFrame:
@@ -69,9 +66,8 @@ class FeatureEncoder:
 
 def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> list[list[str]]:
     """Codes of each column by frequency (ties by code point), as a list per
-    column. One scan counts (column, code) pairs; each column's top
-    MAX_CODES_PER_COLUMN + 1 codes are taken with a per-partition top-k, so
-    a bounded number of rows reaches the driver. More codes than that raise."""
+    column. One scan counts the codes; the encoder holds every one of them, so
+    all reach the driver."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("code")) for c in columns]))
     counts = (
         df.select(pairs.alias("p"))
@@ -80,21 +76,10 @@ def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> l
         .groupBy("column", "code")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    top = None
-    for c in columns:
-        part = counts.where(F.col("column") == c).orderBy(F.col("rows").desc(), F.col("code").asc())
-        part = part.limit(MAX_CODES_PER_COLUMN + 1)
-        top = part if top is None else top.union(part)
     found: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in top.collect():
+    for r in counts.collect():
         found[r["column"]].append((-r["rows"], r["code"]))
-    labels = []
-    for c in columns:
-        codes = [code for _, code in sorted(found[c])]
-        if len(codes) > MAX_CODES_PER_COLUMN:
-            raise ValueError(f"{c} has more than {MAX_CODES_PER_COLUMN} distinct codes; too many to one-hot encode")
-        labels.append(codes)
-    return labels
+    return [[code for _, code in sorted(found[c])] for c in columns]
 
 
 def fit_feature_encoder(train: DataFrame, output_col: str = "features") -> FeatureEncoder:

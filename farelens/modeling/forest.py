@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.modeling.features import FeatureEncoder, fit_feature_encoder
-from farelens.operators.parallel import spread
+from farelens.modeling.features import AIRPORT_COLUMNS, NUMERIC_FEATURES, FeatureEncoder, fit_feature_encoder
 
 LABEL = "totalFare"
 NUM_TREES = 100
 DEFAULT_SEED = 42
+#: Training partitions: so many at least, and one for so many rows.
+LEAST_PARTITIONS = 8
+PARTITION_ROWS = 500_000
 
 
 @dataclass
@@ -36,13 +39,16 @@ def fit_fare_model(train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEF
     """Fit encoders on `train`, then a regression forest on its feature vectors.
 
     The forest caches its own binned copy of the training rows, so the
-    input is not persisted here as well. Few input splits are spread over
-    all cores first: the forest's per-level statistics run per partition.
+    input is not persisted here as well. The forest samples per partition, so
+    rows are first dealt and ordered by their values into a number of
+    partitions that depends on their count alone: the same rows and seed give
+    the same forest on any machine.
     """
     encoder = fit_feature_encoder(train)
-    features = encoder.transform(spread(train)).select(
-        encoder.output_col, F.col(LABEL).cast("double").alias("label")
-    )
+    inputs = [*AIRPORT_COLUMNS, *NUMERIC_FEATURES, LABEL]
+    partitions = max(LEAST_PARTITIONS, math.ceil(train.count() / PARTITION_ROWS))
+    dealt = train.select(*inputs).repartition(partitions, *inputs).sortWithinPartitions(*inputs)
+    features = encoder.transform(dealt).select(encoder.output_col, F.col(LABEL).cast("double").alias("label"))
     forest = RandomForestRegressor(
         featuresCol=encoder.output_col, labelCol="label", numTrees=num_trees, seed=seed, **forest_params
     ).fit(features)

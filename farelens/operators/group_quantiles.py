@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from farelens.operators.parallel import broadcast_if_small
 from farelens.session import checkpoint_root
 
-MAX_PASSES = 200
 MAX_BROADCAST_TARGETS = 200_000
 
 
@@ -117,8 +116,6 @@ def grouped_exact_quantiles(
     passes = 0
     while not open_.isEmpty():
         passes += 1
-        if passes > MAX_PASSES:
-            raise RuntimeError("grouped exact quantile search did not converge")
         step = _pass(data, open_, keys, buckets, log_scale=passes % 2 == 0).checkpoint()
         finished = finished.unionByName(step.where("done"))
         open_ = step.where("not done")

@@ -33,7 +33,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1 << 14
-MAX_PASSES = 200
 
 
 @dataclass
@@ -126,8 +125,6 @@ def _locate(targets: list[_Target], df: DataFrame, column: str, buckets: int) ->
         if not active:
             return
         passes += 1
-        if passes > MAX_PASSES:
-            raise RuntimeError("exact quantile search did not converge")
         small = [(i, t) for i, t in active if t.inside <= buckets]
         if small:
             found = _values_pass(df, column, small)

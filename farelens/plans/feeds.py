@@ -9,7 +9,7 @@ from farelens.session import state_path
 from farelens.sources import feed_lines
 from farelens.sources.feed_store import FeedStore
 from farelens.sources.leg_store import LegSummaryStore
-from farelens.sources.tables import read_table, table_path
+from farelens.sources.tables import read_table, stream_path, table_path
 from farelens.streaming.feeds import start_feed_stream
 
 LINES = "quote_feed_lines"
@@ -50,7 +50,7 @@ def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load dropped files as a stream over runs that may stop and resume;
     returns the per-file ledger."""
     store = _store(spark, "incremental_feed_ingest", folder)
-    query = start_feed_stream(spark, folder, store, file_glob=f"{LINES}.parquet")
+    query = start_feed_stream(spark, stream_path(folder, LINES), store)
     query.awaitTermination()
     return store.ledger()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,20 +13,20 @@ from farelens.plans.inputs import CURATED_QUOTES_SQL, itineraries
 from farelens.schema import CURATED_COLUMNS, RAW_COLUMNS, STORED_COLUMNS
 from farelens.session import state_path
 from farelens.sources import quote_files
-from farelens.sources.paths import path_exists
 from farelens.sources.tables import table_path
 
 
 def ingest_quotes(spark: SparkSession, raw: DataFrame, path: str) -> int:
-    """Conform raw quotes, curate them and replace the partitioned table at
-    `path`; returns the number of input rows, counted during the write."""
+    """Conform raw quotes, curate them and write them to the new partitioned
+    table `path`; returns the number of input rows, counted during the write."""
     counted, observation = quote_files.observe_rows(quote_files.conform_schema(raw))
     quote_files.write_curated(curate(counted), path)
     return int(observation.get["rows"])
 
 
 def _output(spark: SparkSession, job: str, folder: str) -> str:
-    return state_path(spark, job, table_path(folder, "itineraries")) + "/curated"
+    """A new folder for each run, so that it holds exactly what this run writes."""
+    return f"{state_path(spark, job, table_path(folder, 'itineraries'))}/{uuid.uuid4().hex}"
 
 
 def ingest_quotes_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,7 @@ def ingest_quotes_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parquet_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated quotes written partitioned (overwriting) and read back, with
+    """Curated quotes written partitioned and read back, with
     year and month last."""
     path = _output(spark, "parquet_partitioned_roundtrip", folder)
     quote_files.write_curated(curate(itineraries(spark, folder)), path)
@@ -91,8 +93,7 @@ UNION ALL SELECT 'fare_not_positive', count(*) FILTER (WHERE totalFare <= 0) FRO
 
 
 def parquet_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Write curated quotes partitioned by year and month (replacing earlier
-    output) and report what the folder holds: rows per partition."""
+    """Write curated quotes partitioned by year and month and report what the folder holds: rows per partition."""
     path = _output(spark, "parquet_partitioned_write", folder)
     quote_files.write_curated(curate(itineraries(spark, folder)), path)
     stored = quote_files.read_curated(spark, path)
@@ -100,11 +101,9 @@ def parquet_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The curated store of the ingest job, discovered from its partition
-    folders (the ingest runs first when the store does not exist yet)."""
-    path = _output(spark, "ingest_quotes_to_parquet", folder)
-    if not path_exists(spark, path):
-        ingest_quotes(spark, itineraries(spark, folder), path)
+    """The ingest job's curated quotes, discovered from their partition folders."""
+    path = _output(spark, "parquet_scan", folder)
+    ingest_quotes(spark, itineraries(spark, folder), path)
     return quote_files.read_curated(spark, path)
 
 

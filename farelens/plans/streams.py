@@ -12,7 +12,7 @@ from farelens.plans.profiles import FARE_FENCES_SQL
 from farelens.plans.reports import airline_monthly_summary_sql, leg_summary_sql
 from farelens.session import state_path
 from farelens.sources.snapshots import SnapshotTable
-from farelens.sources.tables import read_table, table_path
+from farelens.sources.tables import read_table, stream_path, table_path
 from farelens.streaming.events import CURATED_EVENT_COLUMNS, QuoteEventPipeline
 
 EVENTS = "quote_events"
@@ -20,7 +20,7 @@ EVENTS = "quote_events"
 
 def _pipeline(spark: SparkSession, folder: str) -> QuoteEventPipeline:
     root = state_path(spark, "quote_events", table_path(folder, EVENTS))
-    pipeline = QuoteEventPipeline(spark, folder, root, file_glob=f"{EVENTS}.parquet")
+    pipeline = QuoteEventPipeline(spark, stream_path(folder, EVENTS), root)
     pipeline.start_ingest().awaitTermination()
     return pipeline
 

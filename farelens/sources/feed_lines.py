@@ -21,8 +21,9 @@ from farelens.operators.parallel import broadcast_if_small, spread
 from farelens.schema import RAW_SCHEMA, SEGMENT_SCALAR_COLUMNS
 
 # One field after a comma: unquoted characters, or quoted runs (an
-# unclosed quote runs to the end of the line).
-FIELD_PATTERN = r',((?:[^,"]|"[^"]*(?:"|\z))*)'
+# unclosed quote runs to the end of the line). Possessive, so that matching a
+# long field takes no stack.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 INTEGER_PATTERN = r"\A[+-]?\d+\z"
@@ -130,10 +131,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
-    """Lenient scan: every non-blank line after line 1 (a repeated header
-    too) as fileName, lineNumber and the 27 typed raw columns."""
+    """Lenient scan: every line after line 1 that isn't empty (a repeated header
+    or white space too) as fileName, lineNumber and the 27 typed raw columns."""
     text = strip_carriage_return(F.col("line"))
-    kept = spread(lines).where((F.col("lineNumber") != 1) & ~is_blank(text))
+    kept = spread(lines).where((F.col("lineNumber") != 1) & (text != ""))
     fields = split_fields(text)
     return kept.select("fileName", "lineNumber", fields.alias("fields")).select(
         "fileName", "lineNumber", *typed_columns(F.col("fields"))

@@ -83,12 +83,10 @@ class QuoteEventPipeline:
         spark: SparkSession,
         source: str,
         root: str,
-        file_glob: str | None = None,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.source = source
-        self.file_glob = file_glob
         self.max_files_per_trigger = max_files_per_trigger
         self.root = root.rstrip("/")
         self.curated_path = f"{self.root}/curated"
@@ -103,8 +101,6 @@ class QuoteEventPipeline:
     # -- ingest -------------------------------------------------------------
     def events(self) -> DataFrame:
         reader = self.spark.readStream.schema(EVENT_SCHEMA)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.source)

@@ -19,7 +19,6 @@ def start_feed_stream(
     spark: SparkSession,
     landing: str,
     store: FeedStore,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -29,8 +28,6 @@ def start_feed_stream(
     `available_now` the query processes what is there and stops.
     """
     reader = spark.readStream.schema(LINES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)

@@ -112,7 +112,7 @@ def test_scan_values_match_python(spark, medium_dir):
     count = 0
     for fn, ln, line in rows:
         text = line[:-1] if line.endswith("\r") else line
-        if ln == 1 or re.fullmatch(r"\s*", text):
+        if ln == 1 or text == "":
             assert (fn, ln) not in scanned
             continue
         fields = py_split(text) + [""] * 27
@@ -201,3 +201,23 @@ def test_quarantine_query_lists_every_bad_line(spark, medium_dir):
     want = sorted((fn, ln, line, kinds[(fn, ln)]) for fn, ln, line in rows if kinds[(fn, ln)] in feed_lines.REASONS)
     got = sorted(tuple(r) for r in feeds.feed_line_quarantine(spark, medium_dir).collect())
     assert got == want
+
+
+def test_long_fields_and_white_space_lines(spark):
+    # Made-up lines: a field of a million characters, bare and quoted, and a line of blanks.
+    long = "x" * 1_000_000
+    lines = [("f", 1, "header"), ("f", 2, f'a,{long},"{long},"'), ("f", 3, "  "), ("f", 4, ""), ("f", 5, "\r")]
+    df = spark.createDataFrame(lines, "fileName string, lineNumber int, line string")
+    fields = df.where("lineNumber = 2").select(feed_lines.split_fields(F.col("line"))).first()[0]
+    assert fields == ["a", long, long + ","]
+    assert sorted(r.lineNumber for r in feed_lines.scan_lines(df).collect()) == [2, 3]
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    from farelens.plans import feeds, streams
+
+    for name in ("quote_events", "quote_feed_lines"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (streams.streaming_quote_ingest, feeds.incremental_feed_ingest):
+        whole, parts = query(spark, small_dir).collect(), query(spark, str(tmp_path)).collect()
+        assert whole and sorted(map(str, whole)) == sorted(map(str, parts))
