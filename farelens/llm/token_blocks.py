@@ -14,7 +14,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -41,6 +41,8 @@ FILE_TOKENS = 1 << 23
 BLOCKS_AT_ONCE = 256
 #: Encoded words a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Texts of about so many characters are split and encoded together.
+CHARACTERS_AT_ONCE = 1 << 20
 
 FILES = "part long, number long, path string, n_documents long, n_tokens long"
 
@@ -141,15 +143,28 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+    def learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = [word for word in set(words) if word not in self.known]
-        if new:
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        new = [word for word in words if word not in self.known]
+        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. New words of many texts are encoded in one call, as each call has a cost of its own."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" "))
+            size += len(text)
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self.encode_words(waiting)
+                waiting, size = [], 0
+        yield from self.encode_words(waiting)
+
+    def encode_words(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        self.learn(set().union(*texts))
+        for words in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
 @cache
@@ -172,9 +187,10 @@ def token_writer(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator
             files.append((part, len(files), file.path, len(file.documents), file.tokens))
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            texts = (text.as_py() or "" for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 file = file or TokenFile(store, f"{root}/{uuid.uuid4().hex}.tokens")
-                file.add(doc_id, np.concatenate([encoder.encode(text.as_py() or ""), end]))
+                file.add(doc_id, np.concatenate([ids, end]))
                 if file.tokens >= FILE_TOKENS:
                     close()
                     file = None
