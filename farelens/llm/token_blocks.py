@@ -41,6 +41,9 @@ FILE_TOKENS = 1 << 23
 BLOCKS_AT_ONCE = 256
 #: Encoded words a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Stands between words that are encoded in one text; only texts with it give its id.
+SEPARATOR = "|"
+WORDS_AT_ONCE = 1000
 #: Texts of about so many characters are split and encoded together.
 CHARACTERS_AT_ONCE = 1 << 20
 
@@ -141,14 +144,23 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        [self.separator] = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {"": b""}
 
     def learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
         new = [word for word in words if word not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        plain = [word for word in new if SEPARATOR not in word]
+        groups = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        groups += [[word] for word in new if SEPARATOR in word]
+        texts = [f" {SEPARATOR} ".join(group) for group in groups]
+        for group, code in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(code.ids, "<u4")
+            ends = np.flatnonzero(ids == self.separator).tolist() if len(group) > 1 else []
+            data = ids.tobytes()
+            for word, start, end in zip(group, [0, *(end + 1 for end in ends)], [*ends, len(ids)], strict=True):
+                self.known[word] = data[4 * start : 4 * end]
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text. New words of many texts are encoded in one call, as each call has a cost of its own."""
@@ -281,7 +293,9 @@ def token_digests(files: DataFrame, folder: str) -> DataFrame:
     """
     order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("before"))
-    return placed.repartition("path").mapInArrow(
+    # A given number of partitions keeps adaptive execution from reading all files in one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks).mapInArrow(
         digest_reader(folder), "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 
