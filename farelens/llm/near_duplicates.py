@@ -7,9 +7,11 @@ branch by, sometimes two, so that similar classes stay together down some
 path while others part. Nodes that are small enough are compared exhaustively by
 sketch, and every promising pair is confirmed on the full sets.
 
-Comparing happens twice. First each class is paired only with the most similar one
-in each node, which joins large groups of near copies by few links. Then all
-promising pairs that are still in different groups are confirmed as well.
+Comparing happens in three steps. First each class is paired only with the most
+similar one in each node, or in a random block of a large node, which joins large
+groups of near copies by few links. Then all promising pairs in small nodes that are
+still in different groups are confirmed as well. Last, large nodes that still hold
+several groups are compared completely, block against block.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ SECOND_BRANCH = 4
 #: How far below the wanted similarity a sketch's estimate may lie: over 3 standard deviations.
 MARGIN = 0.11
 SKETCH_CHUNK = 1 << 14
+#: Shingles in a block of a large node, and how many each member counts besides its own.
+BLOCK_SHINGLES = 1 << 19
+MEMBER_SHINGLES = 1 << 9
 
 MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -81,9 +86,9 @@ def sketched(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def tree_nodes(classes: DataFrame) -> DataFrame:
     """`node` and `class`: who is compared with whom, over all trees.
 
-    Large nodes branch on. Those of near copies, and what is left at the last
-    level, are compared in random blocks, others in each tree: members
-    of such a node have many links, so that blocks connect them.
+    Large nodes branch on, but for those of near copies and what is left at the
+    last level. Members of these have a random `block`, others in each tree;
+    in small nodes it is null.
     """
 
     def child(node: F.Column, branch: int) -> F.Column:
@@ -99,8 +104,8 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
         small = F.col("members") <= SMALL_NODE
         dense = ~small & F.coalesce(F.col("members") >= DENSE_SHARE * F.col("parent"), F.lit(False)) | F.lit(depth == DEPTH) & ~small
         block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("members") * 2 / SMALL_NODE))
-        done.append(rows.where(small).select("node", "class"))
-        done.append(rows.where(dense).select(F.xxhash64("node", block).alias("node"), "class"))
+        done.append(rows.where(small).select("node", "class", F.lit(None).cast("long").alias("block")))
+        done.append(rows.where(dense).select("node", "class", block.cast("long").alias("block")))
         rows = rows.where(~small & ~dense)
         if rows.isEmpty():
             break
@@ -119,6 +124,10 @@ def union(frames: list[DataFrame]) -> DataFrame:
     return whole
 
 
+def numbered_groups(column: pa.ChunkedArray) -> np.ndarray:
+    return np.unique(np.array([g.hex() for g in column.to_pylist()]), return_inverse=True)[1]
+
+
 def compared(least: float, every_pair: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs within each node whose sketches promise a similarity of `least`:
     each member's best, or every pair of members of different groups. Rows
@@ -127,7 +136,7 @@ def compared(least: float, every_pair: bool) -> Callable[[Iterator[pa.RecordBatc
     def pairs(table: pa.Table) -> pa.RecordBatch:
         node, members = table["node"].to_numpy(), table["class"].to_pylist()
         sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
-        group = np.unique(np.array([g.hex() for g in table["group"].to_pylist()]), return_inverse=True)[1] if every_pair else None
+        group = numbered_groups(table["group"]) if every_pair else None
         best, partner, found = np.full(len(node), -1.0), np.full(len(node), -1), []
         for apart in range(1, len(node)):
             at = np.flatnonzero(node[:-apart] == node[apart:])
@@ -167,8 +176,8 @@ def compared(least: float, every_pair: bool) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of classes whose full sets reach the similarity."""
+def full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """`class` and all its `shingles` for the asked classes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +185,14 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
             columns = [pa.array([s.tobytes() for s in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("class"), *columns], ["class", "shingles"])
 
+    wanted = classes.join(asked, "class").select("class", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("text_hash"))
+    texts = documents.join(wanted, "text_hash").where(F.col("key").eqNullSafe(F.col("_key"))).select("class", "text")
+    return written(texts.mapInArrow(sets, "class binary, shingles binary").dropDuplicates(["class"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs of classes whose full sets reach the similarity."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -186,14 +203,60 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width:
                 good.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = classes.join(asked, "class").select("class", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("text_hash"))
-    texts = documents.join(wanted, "text_hash").where(F.col("key").eqNullSafe(F.col("_key"))).select("class", "text")
-    known = written(texts.mapInArrow(sets, "class binary, shingles binary").dropDuplicates(["class"]), "shingle-sets")
+    known = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), classes, documents, width)
     side = lambda name: known.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
     return written(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a binary, b binary"), "similar-pairs")
 
 
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Members of large nodes dealt to the pairs of blocks they are compared in.
+
+    The largest group of a node has blocks of its own, which are compared only
+    with those of the others. Nodes of a single group need no comparing.
+    """
+    weight = F.sum(F.col("n_shingles") + MEMBER_SHINGLES).alias("weight")
+    sizes = members.groupBy("node", "group").agg(weight).groupBy("node").agg(
+        F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight")
+    )
+    others = F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES)
+    blocks = others + F.ceil(F.col("main.weight") / BLOCK_SHINGLES)
+    mixed = sizes.where("weight > main.weight").select("node", F.col("main.group").alias("main"), others.alias("others"), blocks.alias("blocks"))
+    in_main, place = F.col("group") == F.col("main"), F.xxhash64("class", "node")
+    own = F.when(in_main, F.col("others") + F.pmod(place, F.col("blocks") - F.col("others"))).otherwise(F.pmod(place, F.col("others")))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("others")).otherwise(F.col("blocks")) - 1))
+    dealt = members.join(mixed, "node").select("node", "class", "group", own.alias("block"), met.alias("met"))
+    pair = F.xxhash64("node", F.least("block", "met"), F.greatest("block", "met"))
+    return written(dealt.select(pair.alias("pair"), "class", "group", "block"), "block-pairs")
+
+
+def joining_links(least: float, percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between the members of two blocks, or within one, confirmed on the
+    full sets: as many as it takes to join all groups that any link joins."""
+
+    def links(table: pa.Table) -> pa.Table:
+        members, block, group = table["class"].to_pylist(), table["block"].to_numpy(), numbered_groups(table["group"])
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(places, np.cumsum(sizes)[:-1])
+        marked, single, found = np.zeros(len(shingles), bool), block.min() == block.max(), []
+        for one, own in enumerate(sets):
+            rest = slice(one + 1, None)
+            at = one + 1 + np.flatnonzero((group[rest] != group[one]) & (single | (block[rest] != block[one])))
+            at = at[(sketches[at] == sketches[one]).mean(axis=1) >= least]
+            marked[own] = True
+            common = np.array([np.count_nonzero(marked[sets[other]]) for other in at], np.int64)
+            marked[own] = False
+            for other in at[100 * common >= percent * (sizes[one] + sizes[at] - common)]:
+                if group[other] != group[one]:
+                    found.append((members[one], members[other]))
+                    group[group == group[other]] = group[one]
+        return pa.table({name: pa.array([link[side] for link in found], pa.binary()) for side, name in enumerate("ab")})
+
+    return links
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a set similarity of `percent` or more.
 
@@ -209,18 +272,25 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     first = F.min(F.when(F.col("key").isNotNull(), F.struct("key", "text_hash")))
     classes = written(
         every.where("n_shingles > 0").groupBy("class").agg(
-            F.coalesce(first, F.min(F.struct("key", "text_hash"))).alias("first"), F.first("sketch").alias("sketch")
+            F.coalesce(first, F.min(F.struct("key", "text_hash"))).alias("first"), F.first("sketch").alias("sketch"),
+            F.first("n_shingles").alias("n_shingles"),
         ),
         "shingle-classes",
     )
     nodes = written(tree_nodes(classes), "compared-nodes")
     least = percent / 100 - MARGIN
 
+    def grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        groups = groups.select(F.col("vertex").alias("class"), F.col("component").alias("group"))
+        return rows.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+
     def promising(groups: DataFrame | None) -> DataFrame:
-        rows = nodes.join(classes.select("class", "sketch"), "class")
-        if groups is not None:
-            groups = groups.select(F.col("vertex").alias("class"), F.col("component").alias("group"))
-            rows = rows.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+        if groups is None:
+            compared_in = F.when(F.col("block").isNull(), F.col("node")).otherwise(F.xxhash64("node", "block"))
+            rows = nodes.select(compared_in.alias("node"), "class")
+        else:
+            rows = grouped(nodes.where("block IS NULL").select("node", "class"), groups)
+        rows = rows.join(classes.select("class", "sketch"), "class")
         sorted_rows = rows.repartition("node").sortWithinPartitions("node")
         return sorted_rows.mapInArrow(compared(least, groups is not None), "a binary, b binary").distinct()
 
@@ -229,7 +299,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     groups = connected_components(links)
     rest = written(promising(groups).join(tried, ["a", "b"], "left_anti"), "promising-pairs")
     if not rest.isEmpty():
-        groups = connected_components(links.union(confirmed(rest, classes, keyed, width, percent)))
+        links = links.union(confirmed(rest, classes, keyed, width, percent))
+        groups = connected_components(links)
+    large = nodes.where("block IS NOT NULL").select("node", "class").join(classes.select("class", "n_shingles"), "class")
+    pairs = block_pairs(written(grouped(large, groups), "large-nodes"))
+    if not pairs.isEmpty():
+        sets = full_sets(pairs.select("class").distinct(), classes, keyed, width).join(classes.select("class", "sketch"), "class")
+        joining = pairs.join(sets, "class").groupBy("pair").applyInArrow(joining_links(least, percent), "a binary, b binary")
+        groups = connected_components(links.union(written(joining, "joining-links")))
     named = classes.join(groups.withColumnRenamed("vertex", "class"), "class", "left").select(
         "class", F.coalesce("component", "class").alias("component"), F.col("first.key").alias("key")
     )

@@ -120,6 +120,23 @@ def test_groups_match_all_pairs(spark):
     assert sorted(tuple(row) for row in found) == expected
 
 
+def test_edited_copies_are_linked_by_their_original(spark):
+    """Each copy has other words replaced, so that it is near the original but
+    not near the other copies."""
+    rng = random.Random(8)
+    original = prose(rng, 600).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 701):
+        changed = list(original)
+        for place in rng.sample(range(600), 15):
+            changed[place] = rng.choice(WORDS)
+        rows.append((i, " ".join(changed)))
+    sets = [shingles(text, 4) for _, text in rows]
+    assert all(len(sets[0] & s) >= 0.8 * len(sets[0] | s) for s in sets)
+    table = documents(spark, rows).withColumnRenamed("doc_id", "key")
+    assert {row.group for row in near_duplicates.near_duplicate_groups(table, width=4).collect()} == {0}
+
+
 def test_no_groups_in_empty_table(spark):
     table = documents(spark, []).withColumnRenamed("doc_id", "key")
     assert near_duplicates.near_duplicate_groups(table).collect() == []
