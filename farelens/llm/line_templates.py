@@ -8,8 +8,7 @@ A line's template is its leaf and its constant fields. Lines whose template
 recurs across documents are dropped everywhere.
 
 Copies of one document share all their lines without any of them being a
-template. Documents are therefore counted by an anchor that copies and near
-copies mostly share, and a template must be spread over many anchors.
+template. A group of near copies therefore counts as one document.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.common import WORD_PATTERN, written
+from farelens.llm.near_duplicates import near_duplicate_groups
 from farelens.sources.tables import read_table
 
 WORD = re.compile(WORD_PATTERN)
@@ -33,30 +32,8 @@ FIELDS = 6
 CONSTANT_SHARE = 0.75
 #: Different documents that make a template.
 LEAST_DOCUMENTS = 3
-#: Different anchors that a template needs for each different text it is in.
-LEAST_SPREAD = 0.5
-
-LINES = "text_hash long, line int, anchor long, leaf long, fields array<bigint>"
-
-
-def anchors(text: str) -> list[int]:
-    """For each line the smallest hash of the 16-byte runs within the text's
-    other lines, so that a line never decides its own anchor. Without such
-    runs it is always the same."""
-    data = text.encode()
-    ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), len(data))
-    starts = np.append(0, ends[:-1] + 1)
-    if len(starts) == 1:
-        return [-1]
-    padded = data + bytes(16)
-    eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-    runs = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    runs[np.maximum(ends[:, None] - np.arange(16), 0)] = 2**64 - 1  # these reach into the next line
-    lowest = np.minimum.reduceat(runs, starts)
-    first, second = np.partition(lowest, 1)[:2]
-    others = np.where(lowest == first, second, first)
-    return others.view(np.int64).tolist()
+
+LINES = "text_hash long, line int, leaf long, fields array<bigint>"
 
 
 def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +42,9 @@ def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     hashed = lambda text: xxh3_64_intdigest(text) - 2**63
     for batch in batches:
-        rows, done = [], set()
+        rows = []
         for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")):
-            if text_hash in done or not (text := text.as_py()):
-                continue
-            done.add(text_hash)
-            for number, (own, line) in enumerate(zip(anchors(text), text.split("\n"))):
+            for number, line in enumerate(text.as_py().split("\n")):
                 words = WORD.findall(DIGIT.sub("0", line))
                 if words:
                     rest = words[LEADING_WORDS:]
@@ -78,26 +52,29 @@ def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     cuts = [len(rest) * i // size for i in range(size + 1)] if size else [0]
                     fields = [hashed(" ".join(rest[a:b])) for a, b in zip(cuts, cuts[1:])]
                     leaf = hashed(f"{len(words)} {' '.join(words[:LEADING_WORDS])}")
-                    rows.append((text_hash, number, own, leaf, fields))
+                    rows.append((text_hash, number, leaf, fields))
         if rows:
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-            yield pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "anchor", "leaf", "fields"])
+            yield pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "leaf", "fields"])
 
 
 def shared_by(rows: DataFrame, *key: str) -> DataFrame:
-    """The keys that lines of enough anchors have."""
-    each = rows.select(*key, "anchor").distinct()
-    return each.groupBy(*key).agg(F.count(F.lit(1)).alias("anchors")).where(F.col("anchors") >= LEAST_DOCUMENTS)
+    """The keys that lines of enough documents have."""
+    each = rows.select(*key, "document").distinct()
+    return each.groupBy(*key).agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS).select(*key)
 
 
 def template_lines(documents: DataFrame) -> DataFrame:
     """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
-    lines = written(documents.select("text_hash", "text").mapInArrow(place_lines, LINES), "placed-lines")
-    leaves = written(shared_by(lines, "leaf").select("leaf"), "shared-leaves")
-    lines = written(lines.join(leaves, "leaf").dropDuplicates(["text_hash", "line"]), "shared-lines")
-    fields = lines.select("text_hash", "line", "anchor", "leaf", F.posexplode("fields").alias("place", "field"))
-    constant = written(shared_by(fields, "leaf", "place", "field").select("leaf", "place", "field"), "constant-fields")
+    texts = written(documents.select("text_hash", "text").where("text != ''").dropDuplicates(["text_hash"]), "different-texts")
+    groups = near_duplicate_groups(texts.select(F.col("text_hash").alias("key"), "text"))
+    groups = groups.select(F.col("key").alias("text_hash"), F.col("group").alias("document"))
+    lines = written(texts.mapInArrow(place_lines, LINES).join(groups, "text_hash"), "placed-lines")
+    leaves = written(shared_by(lines, "leaf"), "shared-leaves")
+    lines = written(lines.join(leaves, "leaf"), "shared-lines")
+    fields = lines.select("text_hash", "line", "document", "leaf", F.posexplode("fields").alias("place", "field"))
+    constant = written(shared_by(fields, "leaf", "place", "field"), "constant-fields")
     found = (
         fields.join(constant, ["leaf", "place", "field"])
         .groupBy("text_hash", "line")
@@ -107,15 +84,11 @@ def template_lines(documents: DataFrame) -> DataFrame:
     constants = F.when(F.col("constants").isNull(), 0).otherwise(F.size("constants"))
     templated = written(
         known.where(constants >= CONSTANT_SHARE * F.size("fields")).select(
-            "text_hash", "line", "anchor", F.xxhash64("leaf", "constants").alias("template")
+            "text_hash", "line", "document", F.xxhash64("leaf", "constants").alias("template")
         ),
         "templated-lines",
     )
-    texts = templated.select("template", "text_hash").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("texts"))
-    recurring = written(
-        shared_by(templated, "template").join(texts, "template").where(F.col("anchors") >= LEAST_SPREAD * F.col("texts")).select("template"),
-        "recurring-templates",
-    )
+    recurring = written(shared_by(templated, "template"), "recurring-templates")
     dropped = templated.join(recurring, "template").select("text_hash", "line").distinct()
     return written(dropped.groupBy("text_hash").agg(F.collect_set("line").alias("lines")), "dropped-lines")
 
@@ -125,7 +98,7 @@ def drop_template_lines(documents: DataFrame) -> DataFrame:
 
     All rows and other columns stay; a text may end up empty, and null stays
     null. Texts without such lines stay as they are to the byte. A document
-    counts once however often its text is repeated. `documents` is read twice.
+    counts once however many copies and near copies it has. `documents` is read twice.
     """
     own = documents.select(F.struct("*").alias("own"), "text", F.xxhash64("text").alias("text_hash"))
     joined = own.hint("merge").join(template_lines(own), "text_hash", "left")

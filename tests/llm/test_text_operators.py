@@ -38,6 +38,24 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert {row.lines for row in found.collect()} == {7}
 
 
+def test_near_copies_count_as_one_document(spark):
+    """A notice goes from unrelated documents also when most texts with it are
+    near copies of one, whose own lines stay; single lines are documents too."""
+    rng = random.Random(9)
+    notice = "All rights to this page are kept by its owners."
+    rows = [(i, f"{prose(rng, 60)}\n{notice}") for i in range(5)]
+    copied = prose(rng, 200).split()
+    for i in range(5, 30):
+        changed = list(copied)
+        changed[rng.randrange(150, 200)] = f"edit{i}"
+        rows.append((i, f"{' '.join(changed[:100])}\n{notice}\n{' '.join(changed[100:])}"))
+    alike = "Read more news about the weather in"
+    rows += [(i, f"{alike} {rng.choice(WORDS)}{i}") for i in range(30, 36)]
+    found = line_templates.drop_template_lines(documents(spark, rows)).collect()
+    expected = {i: "\n".join(x for x in text.split("\n") if x != notice and alike not in x) for i, text in rows}
+    assert {row.doc_id: row.text for row in found} == expected
+
+
 def test_no_lines_in_empty_table(spark):
     assert line_templates.drop_template_lines(documents(spark, [])).collect() == []
 
