@@ -32,8 +32,11 @@ FIELDS = 6
 CONSTANT_SHARE = 0.75
 #: Different documents that make a template.
 LEAST_DOCUMENTS = 3
+#: Lines of so many words hardly recur by chance: two documents make their template.
+LONG_LINE = 10
+LEAST_DOCUMENTS_LONG = 2
 
-LINES = "text_hash long, line int, leaf long, fields array<bigint>"
+LINES = "text_hash long, line int, words int, leaf long, fields array<bigint>"
 
 
 def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,29 +55,25 @@ def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     cuts = [len(rest) * i // size for i in range(size + 1)] if size else [0]
                     fields = [hashed(" ".join(rest[a:b])) for a, b in zip(cuts, cuts[1:])]
                     leaf = hashed(f"{len(words)} {' '.join(words[:LEADING_WORDS])}")
-                    rows.append((text_hash, number, leaf, fields))
+                    rows.append((text_hash, number, len(words), leaf, fields))
         if rows:
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-            yield pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "leaf", "fields"])
+            yield pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "words", "leaf", "fields"])
 
 
-def shared_by(rows: DataFrame, *key: str) -> DataFrame:
-    """The keys that lines of enough documents have."""
+def shared_by(rows: DataFrame, least: int, *key: str) -> DataFrame:
+    """The keys that lines of `least` or more documents have."""
     each = rows.select(*key, "document").distinct()
-    return each.groupBy(*key).agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS).select(*key)
+    return each.groupBy(*key).agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= least).select(*key)
 
 
-def template_lines(documents: DataFrame) -> DataFrame:
-    """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
-    texts = written(documents.select("text_hash", "text").where("text != ''").dropDuplicates(["text_hash"]), "different-texts")
-    groups = near_duplicate_groups(texts.select(F.col("text_hash").alias("key"), "text"))
-    groups = groups.select(F.col("key").alias("text_hash"), F.col("group").alias("document"))
-    lines = written(texts.mapInArrow(place_lines, LINES).join(groups, "text_hash"), "placed-lines")
-    leaves = written(shared_by(lines, "leaf"), "shared-leaves")
+def recurring_lines(lines: DataFrame, least: int) -> DataFrame:
+    """`text_hash` and `line` of the lines whose template is in `least` or more documents."""
+    leaves = written(shared_by(lines, least, "leaf"), "shared-leaves")
     lines = written(lines.join(leaves, "leaf"), "shared-lines")
     fields = lines.select("text_hash", "line", "document", "leaf", F.posexplode("fields").alias("place", "field"))
-    constant = written(shared_by(fields, "leaf", "place", "field"), "constant-fields")
+    constant = written(shared_by(fields, least, "leaf", "place", "field"), "constant-fields")
     found = (
         fields.join(constant, ["leaf", "place", "field"])
         .groupBy("text_hash", "line")
@@ -88,8 +87,18 @@ def template_lines(documents: DataFrame) -> DataFrame:
         ),
         "templated-lines",
     )
-    recurring = written(shared_by(templated, "template"), "recurring-templates")
-    dropped = templated.join(recurring, "template").select("text_hash", "line").distinct()
+    recurring = written(shared_by(templated, least, "template"), "recurring-templates")
+    return templated.join(recurring, "template").select("text_hash", "line")
+
+
+def template_lines(documents: DataFrame) -> DataFrame:
+    """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
+    texts = written(documents.select("text_hash", "text").where("text != ''").dropDuplicates(["text_hash"]), "different-texts")
+    groups = near_duplicate_groups(texts.select(F.col("text_hash").alias("key"), "text"))
+    groups = groups.select(F.col("key").alias("text_hash"), F.col("group").alias("document"))
+    lines = written(texts.mapInArrow(place_lines, LINES).join(groups, "text_hash"), "placed-lines")
+    long = lines.where(F.col("words") >= LONG_LINE)
+    dropped = recurring_lines(lines, LEAST_DOCUMENTS).union(recurring_lines(long, LEAST_DOCUMENTS_LONG)).distinct()
     return written(dropped.groupBy("text_hash").agg(F.collect_set("line").alias("lines")), "dropped-lines")
 
 

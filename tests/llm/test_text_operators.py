@@ -56,6 +56,14 @@ def test_near_copies_count_as_one_document(spark):
     assert {row.doc_id: row.text for row in found} == expected
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = random.Random(10)
+    long, short = prose(rng, 13), prose(rng, 5)
+    rows = [(i, f"{prose(rng, 60)}\n{long}\n{short}\n{prose(rng, 50)}") for i in range(2)]
+    found = line_templates.drop_template_lines(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == {i: text.replace(f"{long}\n", "") for i, text in rows}
+
+
 def test_no_lines_in_empty_table(spark):
     assert line_templates.drop_template_lines(documents(spark, [])).collect() == []
 
