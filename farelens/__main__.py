@@ -3,6 +3,7 @@
     python -m farelens ingest  <raw-quotes> <curated-store> [--csv]
     python -m farelens explore <curated-store> <report-folder>
     python -m farelens train   <curated-store> <result-folder> [--seed N]
+    python -m farelens score   <result-folder> <fare-requests> <priced-folder>
 
 The session comes from the launcher's configuration (master, executors,
 spark.checkpoint.dir). Outputs go to new folders; an existing folder is an
@@ -21,6 +22,7 @@ from farelens.operators import curation
 from farelens.plans.exploration import exploration_report
 from farelens.plans.ingest import ingest_quotes
 from farelens.sources import quote_files
+from farelens.streaming.pricing import price_requests
 
 
 def _ingest(spark: SparkSession, args) -> None:
@@ -45,9 +47,16 @@ def _train(spark: SparkSession, args) -> None:
         forest.rmse(F.col("prediction")).alias("rmse"),
         forest.rmse(F.lit(mean).cast("double")).alias("baselineRmse"),
     )
-    result.coalesce(1).write.mode("errorifexists").parquet(args.target)
-    model.forest.write().save(f"{args.target}/forest")
-    print(result.first().asDict())
+    result.coalesce(1).write.mode("errorifexists").parquet(f"{args.target}/errors")
+    model.save(f"{args.target}/model")
+    print(spark.read.parquet(f"{args.target}/errors").first().asDict())
+
+
+def _score(spark: SparkSession, args) -> None:
+    model = forest.FareModel.load(f"{args.source}/model")
+    priced = price_requests(spark.read.parquet(args.requests), {"predictedFare": model})
+    priced.write.mode("errorifexists").parquet(args.target)
+    print(f"prices written to {args.target}")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,9 +73,13 @@ def main(argv: list[str] | None = None) -> None:
     train.add_argument("source")
     train.add_argument("target")
     train.add_argument("--seed", type=int, default=42)
+    score = jobs.add_parser("score", help="price fare requests with the model that train stored")
+    score.add_argument("source")
+    score.add_argument("requests")
+    score.add_argument("target")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"farelens-{args.job}").getOrCreate()
-    {"ingest": _ingest, "explore": _explore, "train": _train}[args.job](spark, args)
+    {"ingest": _ingest, "explore": _explore, "train": _train, "score": _score}[args.job](spark, args)
 
 
 if __name__ == "__main__":

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ class FareModel:
         weights = self.forest.featureImportances.toArray()
         return list(zip(self.encoder.feature_names(), (float(w) for w in weights)))
 
+    def save(self, path: str) -> None:
+        """Store encodings and forest as one Spark pipeline in the new folder `path`."""
+        PipelineModel([*self.encoder.model.stages, self.forest]).save(path)
+
+    @staticmethod
+    def load(path: str) -> FareModel:
+        """The model that `save` stored; reads nothing else."""
+        *stages, forest = PipelineModel.load(path).stages
+        labels = {s.getInputCol(): list(s.labels) for s in stages if isinstance(s, StringIndexerModel)}
+        encoder = FeatureEncoder(PipelineModel(stages), [labels.get(c, []) for c in AIRPORT_COLUMNS], forest.getFeaturesCol())
+        return FareModel(encoder, forest)
+
 
 def fit_fare_model(train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEFAULT_SEED, **forest_params) -> FareModel:
     """Fit encoders on `train`, then a regression forest on its feature vectors.

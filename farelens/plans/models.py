@@ -10,10 +10,13 @@ from pyspark.sql import types as T
 
 from farelens.modeling import features as feat
 from farelens.modeling import forest as rf
-from farelens.modeling import splits
+from farelens.modeling import backtest, drops, splits
+from farelens.modeling.store import ModelStore, training_fingerprint
 from farelens.operators import curation
-from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes
-from farelens.sources.tables import read_table
+from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes, itineraries
+from farelens.session import state_path
+from farelens.sources.tables import read_table, stream_path, table_path
+from farelens.streaming import pricing
 
 SEED = 42
 
@@ -91,21 +94,21 @@ def fare_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fitted(spark: SparkSession, folder: str):
-    train, test = _hash_sides(spark, folder)
-    return rf.fit_fare_model(train, rf.NUM_TREES, SEED), train, test
+def _stored_model(spark: SparkSession, folder: str, train: DataFrame) -> rf.FareModel:
+    """The forest for these training rows, fitted only if no earlier job has stored it."""
+    root = state_path(spark, "fare_models", table_path(folder, "itineraries"), training_fingerprint(train), str(SEED))
+    return ModelStore(spark, root).load_or_fit(lambda: rf.fit_fare_model(train, rf.NUM_TREES, SEED))
 
 
 def fare_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Forest predictions for the held-out legs."""
-    model, _, test = _fitted(spark, folder)
-    return model.predict(test).select("legId", "searchDate", "totalFare", "prediction")
+    train, test = _hash_sides(spark, folder)
+    return _stored_model(spark, folder, train).predict(test).select("legId", "searchDate", "totalFare", "prediction")
 
 
 def fare_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out root mean squared error of the forest."""
-    model, _, test = _fitted(spark, folder)
-    scored = model.predict(test)
+    scored = fare_predictions(spark, folder)
     return scored.agg(F.count(F.lit(1)).alias("nTest"), rf.rmse(F.col("prediction")).alias("rmse"))
 
 
@@ -123,7 +126,8 @@ def mean_fare_baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each feature slot of the fitted forest."""
-    model, _, _ = _fitted(spark, folder)
+    train, _ = _hash_sides(spark, folder)
+    model = _stored_model(spark, folder, train)
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
     return spark.createDataFrame(model.importances(), schema)
 
@@ -150,19 +154,33 @@ def score_fare_requests(spark: SparkSession, folder: str) -> DataFrame:
     Unseen, null or differently spelled airports encode as all zeros; a
     request without a distance gets no price.
     """
-    model = rf.fit_fare_model(_eligible(spark, folder), rf.NUM_TREES, SEED)
-    requests = read_table(spark, folder, "fare_requests").select(
-        "requestId",
-        "startingAirport",
-        "destinationAirport",
-        F.datediff("flightDate", "searchDate").alias("diffSearchFlightDate"),
-        "totalTravelDistance",
-    )
-    scored = model.predict(requests)
-    return scored.select(
-        "requestId",
-        F.when(F.col("totalTravelDistance").isNotNull(), F.col("prediction")).alias("predictedFare"),
-    )
+    model = _stored_model(spark, folder, _eligible(spark, folder))
+    return pricing.price_requests(read_table(spark, folder, "fare_requests"), {"predictedFare": model})
+
+
+def stored_model_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on all eligible quotes, store the model, and price arriving
+    requests both with the model at hand and with the stored copy."""
+    root = state_path(spark, "stored_model_pricing", table_path(folder, "itineraries"), table_path(folder, "fare_requests"))
+    trained = rf.fit_fare_model(_eligible(spark, folder), rf.NUM_TREES, SEED)
+    store = ModelStore(spark, f"{root}/model")
+    store.save(trained)
+    models = {"trainedFare": trained, "storedFare": store.load()}
+    pricing.start_pricing(spark, stream_path(folder, "fare_requests"), root, models).awaitTermination()
+    return pricing.prices(spark, root, tuple(models))
+
+
+def fare_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the forest in each search month when trained on the months before it."""
+    return backtest.monthly_errors(_eligible(spark, folder), SEED)
+
+
+def fare_drop_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a lower fare within a week for the leg days of held-out legs."""
+    cases = drops.leg_days(itineraries(spark, folder))
+    side = splits.hash_side(F.col("legId"), SEED)
+    model = drops.fit_drop_model(cases.where(side == "train"), SEED)
+    return drops.forecast(model, cases.where(side == "test"))
 
 
 # --- The same results in DuckDB SQL ---------------------------------------

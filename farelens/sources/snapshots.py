@@ -51,9 +51,13 @@ class SnapshotTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
+        self.commit(version, folder, note)
+        return True
+
+    def commit(self, version: int, folder: str, note: str = "") -> None:
+        """Make a complete `folder` the current version."""
         record = self.spark.createDataFrame([(version, folder, note)], "version bigint, folder string, note string")
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return True
 
     def read(self, schema: str | T.StructType | None = None) -> DataFrame | None:
         """The current snapshot, or None before the first commit."""

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelens.modeling import forest as rf
-from farelens.modeling import splits
+from farelens.modeling import backtest, drops, splits
 from farelens.modeling.features import fit_feature_encoder
+from farelens.modeling.store import ModelStore, training_fingerprint
 from farelens.operators import curation
 from farelens.plans import models
-from farelens.plans.inputs import curated_quotes
+from farelens.plans.inputs import curated_quotes, itineraries
+from farelens.streaming import pricing
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,79 @@ def test_score_fare_requests_prices_every_request(spark, medium_dir):
     joined = out.join(requests, "requestId")
     assert joined.where(F.col("totalTravelDistance").isNull() & F.col("predictedFare").isNotNull()).count() == 0
     assert joined.where(F.col("totalTravelDistance").isNotNull() & F.col("predictedFare").isNull()).count() == 0
+
+
+def test_stored_model_prices_like_the_trained_one(spark, eligible, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        store.load()
+    older = store.load_or_fit(lambda: rf.fit_fare_model(eligible, num_trees=3, seed=5))
+    newer = rf.fit_fare_model(eligible, num_trees=4, seed=6)
+    store.save(newer)
+    loaded = store.load()
+    assert loaded.forest.getNumTrees == 4 and loaded.importances() == newer.importances()
+    assert store.load_or_fit(lambda: older).forest.getNumTrees == 4
+    both = loaded.predict(newer.predict(eligible, "trained"), "stored")
+    assert both.where(~F.col("trained").eqNullSafe(F.col("stored"))).isEmpty()
+
+
+def test_fingerprint_follows_the_rows_only(eligible):
+    assert training_fingerprint(eligible) == training_fingerprint(eligible.repartition(5))
+    assert training_fingerprint(eligible) != training_fingerprint(eligible.union(eligible.limit(1)))
+
+
+def test_priced_stream_resumes_where_it_stopped(spark, medium_dir, eligible, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
+    requests = spark.read.parquet(f"{medium_dir}/fare_requests.parquet").repartition(4)
+    models = {"price": rf.fit_fare_model(eligible, num_trees=3, seed=5)}
+    for part in (0, 1):
+        requests.where(F.pmod("requestId", F.lit(2)) == part).write.mode("append").parquet(landing)
+        for _ in range(2):
+            pricing.start_pricing(spark, landing, root, models, max_files_per_trigger=2).awaitTermination()
+    got = {r.requestId: r.price for r in pricing.prices(spark, root, ("price",)).collect()}
+    assert got == {r.requestId: r.price for r in pricing.price_requests(requests, models).collect()}
+    assert pricing.prices(spark, root, ("price",)).count() == requests.count()
+
+
+def test_backtest_knows_earlier_months_only(spark, eligible):
+    kept = ["searchDate", *models.feat.AIRPORT_COLUMNS, *models.feat.NUMERIC_FEATURES, "totalFare"]
+    until_june = eligible.select(*kept).where("searchDate < '2023-06-01'")
+    found = {r.searchMonth: r for r in backtest.monthly_errors(eligible, seed=3, num_trees=5).collect()}
+    assert sum(r.nTest for r in found.values()) + min(r.nTrain for r in found.values()) == eligible.count()
+    assert sum(r.nTest * r.rmse**2 for r in found.values()) < sum(r.nTest * r.baselineRmse**2 for r in found.values())
+    # Without June and later, and with another May fare for each quote, April's row stays the same.
+    changed = until_june.withColumn("totalFare", F.when(F.month("searchDate") == 5, F.lit(1.0)).otherwise(F.col("totalFare")).cast("float"))
+    again = {r.searchMonth: r for r in backtest.monthly_errors(changed, seed=3, num_trees=5).collect()}
+    april = min(again)
+    assert len(again) == 2 and again[april] == found[april]
+    assert backtest.monthly_errors(until_june.limit(0)).count() == 0
+
+
+def test_drop_forecast_beats_a_constant_and_ignores_the_future(spark, medium_dir):
+    quotes = itineraries(spark, medium_dir)
+    cases = drops.leg_days(quotes).cache()
+    side = splits.hash_side(F.col("legId"))
+    model = drops.fit_drop_model(cases.where(side == "train"), seed=1, num_trees=20)
+    share = cases.where(side == "train").agg(F.avg(F.col("willDrop").cast("int"))).first()[0]
+    true = F.col("willDrop").cast("int")
+    row = drops.forecast(model, cases.where(side == "test")).agg(
+        F.avg(F.pow(F.col("probability") - true, 2)), F.avg(F.pow(F.lit(share) - true, 2)), F.min("probability"), F.max("probability")
+    ).first()
+    assert row[0] < row[1] and 0 <= row[2] and row[3] <= 1
+    inputs = [c for c in cases.columns if c != "willDrop"]
+    # Later quotes that are all cheaper change labels, never inputs.
+    later = F.when(F.col("searchDate") > "2023-05-15", F.lit(1.0)).otherwise(F.col("totalFare")).cast("float")
+    changed = drops.leg_days(quotes.withColumn("totalFare", F.when(F.col("totalFare").isNotNull(), later)))
+    before = F.col("searchDate") <= "2023-05-15"
+    assert cases.where(before).select(inputs).exceptAll(changed.where(before).select(inputs)).isEmpty()
+
+
+def test_drop_cases_of_a_small_leg(spark):
+    # Made-up quotes of one leg: days 1, 3 and 12 apart, with two fares on the first day.
+    rows = [("a", f"2023-04-{day:02d}", fare) for day, fare in ((1, 90.0), (1, 80.0), (3, 80.0), (10, 70.0), (22, 60.0))]
+    quotes = spark.createDataFrame(rows, "legId string, searchDate string, totalFare float").select(
+        "legId", F.to_date("searchDate").alias("searchDate"), F.to_date(F.lit("2023-05-01")).alias("flightDate"), "totalFare",
+        F.lit(None).cast("int").alias("seatsRemaining"), F.lit(None).cast("int").alias("totalTravelDistance"), F.lit(None).cast("boolean").alias("isNonStop"),
+    )
+    found = {str(r.searchDate)[-2:]: (r.fare, r.willDrop) for r in drops.leg_days(quotes).collect()}
+    assert found == {"01": (80.0, False), "03": (80.0, True)}
