@@ -10,4 +10,4 @@ Every operator takes and returns Spark DataFrames or Columns and runs on the
 caller's SparkSession, so Catalyst sees one declarative plan per job.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

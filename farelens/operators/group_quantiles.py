@@ -121,3 +121,11 @@ def grouped_exact_quantiles(
         open_ = step.where("not done")
     values = finished.groupBy(*keys).pivot("t", list(range(len(probs)))).agg(F.first("value"))
     return values.select(*keys, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+
+
+def grouped_fences(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The keys, `lowerFence` and `upperFence`: 1.5 interquartile ranges
+    beyond each group's own exact quartiles."""
+    quartiles = grouped_exact_quantiles(df, keys, column, [0.25, 0.75], names=["q1", "q3"])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return quartiles.select(*keys, (F.col("q1") - reach).alias("lowerFence"), (F.col("q3") + reach).alias("upperFence"))

@@ -65,11 +65,11 @@ def exact_fare(fare: Column) -> Column:
     return fare.cast("string").try_cast(FARE_DECIMAL)
 
 
-def leg_state(curated: DataFrame) -> DataFrame:
+def leg_state(curated: DataFrame, *more_keys: str) -> DataFrame:
     """Mergeable per-leg measures: exact fare sum and fare count instead of
     the mean, so two partial tables combine by sum and max."""
     fare = exact_fare(F.col("totalFare"))
-    return curated.groupBy(*LEG_KEYS).agg(
+    return curated.groupBy(*more_keys, *LEG_KEYS).agg(
         F.sum(fare).alias("fareSum"),
         F.count(fare).alias("fareCount"),
         F.count(F.lit(1)).alias("count"),

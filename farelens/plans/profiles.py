@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import curation, profiling, ranking
-from farelens.operators.group_quantiles import grouped_exact_quantiles
+from farelens.operators.group_quantiles import grouped_fences
 from farelens.operators.parallel import broadcast_if_small
 from farelens.operators.quantiles import approx_quantiles
 from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes, itineraries
@@ -112,11 +112,7 @@ def fare_drift_by_route(spark: SparkSession, folder: str) -> DataFrame:
     outside the route's own exact 1.5 x IQR fences, and their share."""
     routes = ["startingAirport", "destinationAirport"]
     priced = itineraries(spark, folder).where(F.col(FARE).isNotNull())
-    quartiles = grouped_exact_quantiles(priced, routes, FARE, [0.25, 0.75], names=["q1", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    fences = quartiles.select(
-        *routes, (F.col("q1") - 1.5 * iqr).alias("lowerFence"), (F.col("q3") + 1.5 * iqr).alias("upperFence")
-    )
+    fences = grouped_fences(priced, routes, FARE)
     q, f = priced.alias("q"), broadcast_if_small(fences, 200_000).alias("f")
     on = F.lit(True)
     for c in routes:

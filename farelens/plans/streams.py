@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.operators import summaries
+from farelens.operators.group_quantiles import grouped_fences
 from farelens.operators.profiling import Fences, iqr_fences
 from farelens.plans.profiles import FARE_FENCES_SQL
 from farelens.plans.reports import airline_monthly_summary_sql, leg_summary_sql
@@ -52,10 +53,11 @@ def streaming_airline_monthly_summary(spark: SparkSession, folder: str) -> DataF
 
 def streaming_daily_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per search day and airline text: quotes that arrived before midnight
-    three days after the search day, with fare mean, min and max."""
+    three days after the search day, with fare mean, min and max. The end of
+    the table ends the stream, so days still open are included."""
     pipeline = _pipeline(spark, folder)
     pipeline.start_daily_fare_summary().awaitTermination()
-    return pipeline.daily_fare_summary()
+    return pipeline.daily_fare_summary(ended=True)
 
 
 def _historical_fences(spark: SparkSession, folder: str, root: str) -> Fences:
@@ -79,6 +81,27 @@ def streaming_fare_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame
     return pipeline.outlier_alerts()
 
 
+def fare_drift_alerts_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed quotes (first delivery) whose fare lies outside the fences of
+    their own route. The fences are learned from the historical quotes at the
+    first run and kept, so that a restarted stream judges by the same ones."""
+    pipeline = _pipeline(spark, folder)
+    table = SnapshotTable(spark, f"{pipeline.root}/route_fences")
+    if table.latest() is None:
+        routes = ["startingAirport", "destinationAirport"]
+        quotes = read_table(spark, folder, "itineraries").select(*routes, "totalFare").dropna()
+        table.write(grouped_fences(quotes, routes, "totalFare"), 0)
+    pipeline.start_route_alerts(table.read()).awaitTermination()
+    return pipeline.route_alerts()
+
+
+def streaming_fare_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed quote that made its leg cheaper than ever before."""
+    pipeline = _pipeline(spark, folder)
+    pipeline.start_drop_alerts().awaitTermination()
+    return pipeline.drop_alerts()
+
+
 _FIRST_EVENTS_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY eventId ORDER BY arrivalTime) AS _r FROM quote_events
@@ -126,3 +149,27 @@ FROM ({_FIRST_EVENTS_SQL}) e, ({FARE_FENCES_SQL}) f
 WHERE e.totalFare IS NOT NULL
   AND (CAST(e.totalFare AS DOUBLE) < f.lowerFence OR CAST(e.totalFare AS DOUBLE) > f.upperFence)
 """
+
+_ROUTE_FENCES_SQL = """
+SELECT startingAirport, destinationAirport, q1 - 1.5 * (q3 - q1) AS lowerFence, q3 + 1.5 * (q3 - q1) AS upperFence
+FROM (
+  SELECT startingAirport, destinationAirport,
+         quantile_disc(CAST(totalFare AS DOUBLE), 0.25) AS q1, quantile_disc(CAST(totalFare AS DOUBLE), 0.75) AS q3
+  FROM itineraries WHERE totalFare IS NOT NULL GROUP BY ALL
+)
+"""
+
+FARE_DRIFT_ALERTS_BY_ROUTE_SQL = f"""
+SELECT eventId, arrivalTime, legId, startingAirport, destinationAirport, searchDate, totalFare, lowerFence, upperFence
+FROM ({_FIRST_EVENTS_SQL}) JOIN ({_ROUTE_FENCES_SQL}) USING (startingAirport, destinationAirport)
+WHERE CAST(totalFare AS DOUBLE) < lowerFence OR CAST(totalFare AS DOUBLE) > upperFence
+"""
+
+STREAMING_FARE_DROP_ALERTS_SQL = f"""
+SELECT * FROM (
+  SELECT eventId, arrivalTime, legId, searchDate, totalFare,
+         min(totalFare) OVER (PARTITION BY legId ORDER BY arrivalTime
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS previousLowest
+  FROM ({_FIRST_EVENTS_SQL}) WHERE totalFare IS NOT NULL
+) WHERE totalFare < previousLowest
+"""

@@ -1,9 +1,9 @@
 """The stored leg summary, kept current by merging newly loaded quotes.
 
-The table holds mergeable per-leg measures (exact fare sum and fare count
-rather than the mean), so new quotes combine with it key by key: sums add,
-maxima take the larger value. Each merge writes a new committed snapshot
-and records which drop files it took in, so merging a file twice changes
+Each merge appends mergeable measures (exact fare sum and fare count rather
+than the mean) of the new quotes alone; readers combine them key by key. The
+rows carry the drop file they come from, so a file's measures and the note
+that it was merged appear together or not at all: merging it twice changes
 nothing, and a merge that stops early is simply redone.
 """
 
@@ -13,61 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import summaries
-from farelens.sources.paths import path_exists
-from farelens.sources.snapshots import SnapshotTable
+from farelens.sources.partials import PartialTable
 
 LEG_STATE_SCHEMA = (
     "legId string, segmentsEquipmentDescription string, segmentsAirlineName string, "
     "startingAirport string, year int, month int, fareSum decimal(38,6), fareCount bigint, "
     "count bigint, SeatsRemaining int, totalNonStop bigint, totalTravelDistance int, duration int"
 )
+FILE_STATE_SCHEMA = f"fileName string, {LEG_STATE_SCHEMA}"
 
 
-class LegSummaryStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.snapshots = SnapshotTable(spark, f"{self.root}/summary")
-        self.merged_path = f"{self.root}/merged"
+def without_files(states: DataFrame) -> DataFrame:
+    """Leg rows of many files combined, and one row without quotes for each
+    file, which keeps its name."""
+    names = states.where("fileName IS NOT NULL").select("fileName").distinct().withColumn("count", F.lit(0).cast("long"))
+    return summaries.merge_leg_states(states).unionByName(names, allowMissingColumns=True).select(states.columns)
+
 
-    def state(self) -> DataFrame | None:
-        return self.snapshots.read(LEG_STATE_SCHEMA)
+class LegSummaryStore:
+    def __init__(self, spark: SparkSession, root: str, most_folders: int = 64):
+        self.partials = PartialTable(spark, f"{root.rstrip('/')}/partials", FILE_STATE_SCHEMA, without_files, most_folders)
 
-    def merged_files(self) -> DataFrame | None:
-        """fileName of every drop file a committed snapshot took in."""
-        commits = self.snapshots.commits()
-        if commits is None or not path_exists(self.spark, self.merged_path):
-            return None
-        merged = self.spark.read.parquet(self.merged_path)
-        return merged.join(commits.select("version"), "version", "left_semi").select("fileName")
+    def merged_files(self) -> DataFrame:
+        """fileName of every drop file merged so far."""
+        return self.partials.read().where("fileName IS NOT NULL").select("fileName").distinct()
 
     def initialize(self, curated: DataFrame) -> None:
-        """Store the leg summary of `curated` as the first snapshot, once."""
-        if self.snapshots.latest() is None:
-            state = summaries.merge_leg_states(summaries.leg_state(curated))
-            self.snapshots.write(state, 0, note="initial")
+        """Start from the leg summary of `curated`, once."""
+        if not self.partials.has(0):
+            states = summaries.leg_state(curated).withColumn("fileName", F.lit(None).cast("string"))
+            self.partials.append(states.select("fileName", *states.columns[:-1]), 0)
 
     def merge(self, loaded: DataFrame) -> bool:
         """Merge curated quotes that carry a fileName; files merged before
-        are skipped. Returns whether a new snapshot was written."""
-        head = self.snapshots.latest()
-        if head is None:
+        are skipped. Returns whether there was anything to merge."""
+        if not self.partials.has(0):
             raise RuntimeError("initialize the store before merging")
-        version = head[0] + 1
-        seen = self.merged_files()
-        pending = loaded if seen is None else loaded.join(seen, "fileName", "left_anti")
-        files = pending.select("fileName").distinct()
-        if files.isEmpty():
+        pending = loaded.join(self.merged_files(), "fileName", "left_anti")
+        if pending.isEmpty():
             return False
-        files.select(F.lit(version).cast("bigint").alias("version"), "fileName").write.mode("append").parquet(
-            self.merged_path
-        )
-        combined = self.state().unionByName(summaries.leg_state(pending))
-        return self.snapshots.write(summaries.merge_leg_states(combined), version, note="merge")
+        return self.partials.append(summaries.leg_state(pending, "fileName"), self.partials.batches())
 
     def summary(self) -> DataFrame:
-        """The leg summary columns of the current snapshot."""
-        state = self.state()
-        if state is None:
-            state = self.spark.createDataFrame([], LEG_STATE_SCHEMA)
-        return summaries.finish_legs(state)
+        """The leg summary of everything merged so far."""
+        return summaries.finish_legs(summaries.merge_leg_states(self.partials.read()).where("count > 0"))

@@ -7,32 +7,37 @@ month. Reports then read that table as a stream of their own:
 * running quote counts per search weekday,
 * per search day and airline, quotes that arrived within three days after
   the search day ended, emitted once that limit has passed,
-* fare outlier alerts against fences learned from historical quotes,
+* fare outlier alerts against fences learned from historical quotes, of all
+  routes together or of each route,
+* an alert each time a leg becomes cheaper than ever before,
 * the leg summary (and, derived from it, the airline-month report).
 
 Every query checkpoints under the pipeline's root folder, so a restart
-neither repeats nor loses events; file sinks commit each batch atomically,
-and snapshot sinks skip a batch they already committed.
+neither repeats nor loses events; file sinks commit each batch atomically.
+Summaries append the partial measures of each batch, which reading combines,
+so neither state nor writes grow with what is stored already.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.operators import summaries
 from farelens.operators.curation import curate
+from farelens.operators.fare_lows import LOWS_SCHEMA, new_lows
 from farelens.operators.profiling import Fences, outside_fences
 from farelens.schema import KEPT_COLUMNS, PARTITION_COLUMNS, RAW_SCHEMA
 from farelens.sources.leg_store import LEG_STATE_SCHEMA
+from farelens.sources.partials import PartialTable
 from farelens.sources.paths import path_exists
 from farelens.sources.quote_files import CURATED_SCHEMA
 from farelens.sources.snapshots import SnapshotTable
@@ -76,14 +81,18 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 class QuoteEventPipeline:
-    """Streaming jobs over event files in `source` under one state `root`."""
+    """Streaming jobs over event files in `source` under one state `root`.
+
+    A batch takes in at most `max_files_per_trigger` files, so that a long
+    backlog is worked off in batches of bounded size.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         source: str,
         root: str,
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int = 256,
     ):
         self.spark = spark
         self.source = source
@@ -100,9 +109,7 @@ class QuoteEventPipeline:
 
     # -- ingest -------------------------------------------------------------
     def events(self) -> DataFrame:
-        reader = self.spark.readStream.schema(EVENT_SCHEMA)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        reader = self.spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(self.source)
 
     def start_ingest(self, available_now: bool = True) -> StreamingQuery:
@@ -148,11 +155,24 @@ class QuoteEventPipeline:
     def weekday_counts(self) -> DataFrame:
         return self.snapshot("search_weekday_counts", "searchDayOfWeek int, count bigint")
 
+    def _partial_query(
+        self, name: str, table: PartialTable, measures: Callable[[DataFrame], DataFrame], available_now: bool
+    ) -> StreamingQuery:
+        writer = (
+            self.curated_stream()
+            .writeStream.foreachBatch(lambda batch, batch_id: table.append(measures(batch), batch_id))
+            .option("checkpointLocation", self._checkpoint(name))
+        )
+        return self._trigger(writer, available_now).start()
+
+    def _leg_partials(self) -> PartialTable:
+        return PartialTable(self.spark, f"{self.root}/leg_partials", LEG_STATE_SCHEMA, summaries.merge_leg_states)
+
     def start_leg_summary(self, available_now: bool = True) -> StreamingQuery:
-        return self._snapshot_query("leg_state", summaries.leg_state(self.curated_stream()), available_now)
+        return self._partial_query("leg_partials", self._leg_partials(), summaries.leg_state, available_now)
 
     def leg_summary(self) -> DataFrame:
-        return summaries.finish_legs(self.snapshot("leg_state", LEG_STATE_SCHEMA))
+        return summaries.finish_legs(summaries.merge_leg_states(self._leg_partials().read()))
 
     def start_outlier_alerts(self, fences: Fences, available_now: bool = True) -> StreamingQuery:
         alerts = (
@@ -168,99 +188,113 @@ class QuoteEventPipeline:
                 F.lit(fences.upper).cast("double").alias("upperFence"),
             )
         )
+        return self._alert_query("fare_alerts", alerts, available_now)
+
+    def outlier_alerts(self) -> DataFrame:
+        return self._alerts("fare_alerts", f"{ALERT_SCHEMA}, lowerFence double, upperFence double")
+
+    def _alert_query(self, name: str, alerts: DataFrame, available_now: bool) -> StreamingQuery:
         writer = (
             alerts.writeStream.format("parquet")
             .outputMode("append")
-            .option("path", f"{self.root}/fare_alerts")
-            .option("checkpointLocation", self._checkpoint("fare_alerts"))
+            .option("path", f"{self.root}/{name}")
+            .option("checkpointLocation", self._checkpoint(name))
         )
         return self._trigger(writer, available_now).start()
 
-    def outlier_alerts(self) -> DataFrame:
-        schema = (
-            "eventId bigint, arrivalTime timestamp_ntz, legId string, searchDate date, totalFare float, "
-            "lowerFence double, upperFence double"
-        )
-        path = f"{self.root}/fare_alerts"
+    def _alerts(self, name: str, schema: str) -> DataFrame:
+        path = f"{self.root}/{name}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def start_route_alerts(self, fences: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Quotes outside the fences of their route: `fences` has both
+        airports, `lowerFence` and `upperFence`. Routes without fences, and
+        quotes without an airport or a fare, give no alert."""
+        fare = F.col("totalFare").cast("double")
+        outside = (fare < F.col("lowerFence")) | (fare > F.col("upperFence"))
+        alerts = self.curated_stream().join(fences, ["startingAirport", "destinationAirport"]).where(outside)
+        return self._alert_query("route_alerts", alerts.select(*ROUTE_ALERT_COLUMNS), available_now)
+
+    def route_alerts(self) -> DataFrame:
+        schema = f"{ALERT_SCHEMA}, startingAirport string, destinationAirport string, lowerFence double, upperFence double"
+        return self._alerts("route_alerts", schema).select(*ROUTE_ALERT_COLUMNS)
+
+    def _lows(self) -> PartialTable:
+        return PartialTable(self.spark, f"{self.root}/fare_lows", LOWS_SCHEMA, lambda lows: lows)
+
+    def start_drop_alerts(self, available_now: bool = True) -> StreamingQuery:
+        """Each event cheaper than all earlier ones of its leg. Files are
+        taken to land in the order in which their events arrived."""
+        lows = self._lows()
+        writer = (
+            self.curated_stream()
+            .writeStream.foreachBatch(lambda batch, batch_id: lows.append(new_lows(batch, lows.read()), batch_id))
+            .option("checkpointLocation", self._checkpoint("fare_lows"))
+        )
+        return self._trigger(writer, available_now).start()
+
+    def drop_alerts(self) -> DataFrame:
+        return self._lows().read().where("previousLowest IS NOT NULL")
+
+    def _day_partials(self) -> PartialTable:
+        return PartialTable(self.spark, f"{self.root}/day_partials", DAY_STATE_SCHEMA, merge_days)
+
     def start_daily_fare_summary(self, available_now: bool = True) -> StreamingQuery:
         """Per search day and airline text, over events that arrived before
         midnight `ACCEPT_DAYS` days after the search day.
 
-        One running aggregate holds a row per (day, airline) plus a 'clock'
-        row with the latest arrival seen. Each batch publishes the days whose
-        acceptance limit the clock has passed. Acceptance is decided per
-        event, never by a watermark, so the result does not depend on how
-        the stream is cut into batches.
+        Acceptance is decided per event, never by a watermark, so the result
+        does not depend on how the stream is cut into batches.
         """
-        close = F.to_timestamp_ntz(F.date_add("searchDate", ACCEPT_DAYS).cast("string"))
-        accepted = F.col("arrivalTime") < close
-        day = F.struct(
-            F.lit("day").alias("kind"),
-            F.col("searchDate").alias("searchDate"),
-            F.col("segmentsAirlineName").alias("segmentsAirlineName"),
-            F.when(accepted, F.lit(1)).otherwise(F.lit(0)).alias("quote"),
-            F.when(accepted, F.col("totalFare").cast("double")).alias("fare"),
-            F.col("arrivalTime").alias("arrivalTime"),
-        )
-        clock = F.struct(
-            F.lit("clock").alias("kind"),
-            F.lit(None).cast("date").alias("searchDate"),
-            F.lit(None).cast("string").alias("segmentsAirlineName"),
-            F.lit(0).alias("quote"),
-            F.lit(None).cast("double").alias("fare"),
-            F.col("arrivalTime").alias("arrivalTime"),
+        return self._partial_query("day_partials", self._day_partials(), day_state, available_now)
+
+    def daily_fare_summary(self, ended: bool = False) -> DataFrame:
+        """The days whose lateness limit the latest arrival has passed, or all
+        days once the stream has `ended`."""
+        days = merge_days(self._day_partials().read())
+        if not ended:
+            now = days.agg(F.max("lastArrival").cast("string")).first()[0]
+            days = days.where(acceptance_end() <= F.lit(now).cast("timestamp_ntz"))
+        return days.where("quotes > 0").select(
+            "searchDate", "segmentsAirlineName", "quotes", F.when(F.col("fares") > 0, F.col("fareSum") / F.col("fares")).alias("avgFare"), "minFare", "maxFare"
         )
-        rows = self.curated_stream().select(F.explode(F.array(day, clock)).alias("r")).select("r.*")
-        totals = rows.groupBy("kind", "searchDate", "segmentsAirlineName").agg(
-            F.sum("quote").cast("bigint").alias("quotes"),
-            F.avg("fare").alias("avgFare"),
-            F.min("fare").alias("minFare"),
-            F.max("fare").alias("maxFare"),
-            F.max("arrivalTime").alias("lastArrival"),
-        )
-        table = SnapshotTable(self.spark, f"{self.root}/daily_fare_summary")
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            now = batch.where(F.col("kind") == "clock").select(F.col("lastArrival").cast("string")).first()
-            if now is None or now[0] is None:
-                return
-            closed = batch.where(
-                (F.col("kind") == "day")
-                & (F.col("quotes") > 0)
-                & (F.to_timestamp_ntz(F.date_add("searchDate", ACCEPT_DAYS).cast("string")) <= F.lit(now[0]).cast("timestamp_ntz"))
-            )
-            table.write(closed.select(*[f.name for f in DAILY_SUMMARY_SCHEMA.fields]), batch_id)
 
-        writer = (
-            totals.writeStream.outputMode("complete")
-            .foreachBatch(publish)
-            .option("checkpointLocation", self._checkpoint("daily_fare_summary"))
-        )
-        return self._trigger(writer, available_now).start()
 
-    def daily_fare_summary(self) -> DataFrame:
-        current = SnapshotTable(self.spark, f"{self.root}/daily_fare_summary").read()
-        if current is None:
-            return self.spark.createDataFrame([], DAILY_SUMMARY_SCHEMA)
-        return current.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SUMMARY_SCHEMA.fields])
-
-
-DAILY_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("searchDate", T.DateType()),
-        T.StructField("segmentsAirlineName", T.StringType()),
-        T.StructField("quotes", T.LongType()),
-        T.StructField("avgFare", T.DoubleType()),
-        T.StructField("minFare", T.DoubleType()),
-        T.StructField("maxFare", T.DoubleType()),
-    ]
+ALERT_SCHEMA = "eventId bigint, arrivalTime timestamp_ntz, legId string, searchDate date, totalFare float"
+ROUTE_ALERT_COLUMNS = [
+    "eventId", "arrivalTime", "legId", "startingAirport", "destinationAirport", "searchDate", "totalFare", "lowerFence", "upperFence",
+]
+
+DAY_STATE_SCHEMA = (
+    "searchDate date, segmentsAirlineName string, quotes bigint, fares bigint, fareSum double, "
+    "minFare double, maxFare double, lastArrival timestamp_ntz"
 )
 
 
+def acceptance_end() -> Column:
+    return F.to_timestamp_ntz(F.date_add("searchDate", ACCEPT_DAYS).cast("string"))
+
+
+def day_state(curated: DataFrame) -> DataFrame:
+    """Mergeable measures per search day and airline text: accepted quotes
+    and their fares, and the latest arrival of any quote."""
+    accepted = F.col("arrivalTime") < acceptance_end()
+    fare = F.when(accepted, F.col("totalFare").cast("double"))
+    return curated.groupBy("searchDate", "segmentsAirlineName").agg(
+        F.count_if(accepted).alias("quotes"), F.count(fare).alias("fares"), F.sum(fare).alias("fareSum"),
+        F.min(fare).alias("minFare"), F.max(fare).alias("maxFare"), F.max("arrivalTime").alias("lastArrival"),
+    )
+
+
+def merge_days(states: DataFrame) -> DataFrame:
+    sums, most = ("quotes", "fares", "fareSum"), ("maxFare", "lastArrival")
+    return states.groupBy("searchDate", "segmentsAirlineName").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("minFare").alias("minFare"), *[F.max(c).alias(c) for c in most]
+    ).select(states.columns)
+
+
 # The per-batch functions above run in Python workers; ship them by value so
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,8 +9,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from farelens.operators.group_quantiles import grouped_fences
 from farelens.plans.streams import (
+    FARE_DRIFT_ALERTS_BY_ROUTE_SQL,
     STREAMING_DAILY_FARE_SUMMARY_SQL,
+    STREAMING_FARE_DROP_ALERTS_SQL,
     STREAMING_LEG_SUMMARY_SQL,
     STREAMING_QUOTE_INGEST_SQL,
     STREAMING_SEARCH_WEEKDAY_COUNTS_SQL,
@@ -34,19 +39,27 @@ def pipeline_run(spark, medium_dir):
     landing = tempfile.mkdtemp(prefix="landing-")
     root = tempfile.mkdtemp(prefix="stream-state-")
     pipeline = QuoteEventPipeline(spark, landing, root, max_files_per_trigger=1)
+    routes = ["startingAirport", "destinationAirport"]
+    quotes = spark.read.parquet(os.path.join(medium_dir, "itineraries.parquet")).select(*routes, "totalFare").dropna()
+    grouped_fences(quotes, routes, "totalFare").write.parquet(f"{root}/fences")
+    fences = spark.read.parquet(f"{root}/fences")
+
+    def run():
+        pipeline.start_ingest().awaitTermination()
+        reports = [
+            pipeline.start_weekday_counts(), pipeline.start_leg_summary(), pipeline.start_daily_fare_summary(),
+            pipeline.start_drop_alerts(), pipeline.start_route_alerts(fences),
+        ]
+        for report in reports:
+            report.awaitTermination()
+
     # First run sees three slices in three batches, then stops.
     _land(events, landing, 6, 0, 3)
-    pipeline.start_ingest().awaitTermination()
-    pipeline.start_weekday_counts().awaitTermination()
-    pipeline.start_leg_summary().awaitTermination()
-    pipeline.start_daily_fare_summary().awaitTermination()
+    run()
     # More files land; a restarted run picks up only those.
     _land(events, landing, 6, 3, 6)
-    for _ in range(2):
-        pipeline.start_ingest().awaitTermination()
-        pipeline.start_weekday_counts().awaitTermination()
-        pipeline.start_leg_summary().awaitTermination()
-        pipeline.start_daily_fare_summary().awaitTermination()
+    run()
+    run()
     return pipeline
 
 
@@ -64,7 +77,32 @@ def test_leg_summary_after_restart(pipeline_run, medium_dir):
 
 
 def test_daily_summary_after_restart(pipeline_run, medium_dir):
-    assert_same_rows(pipeline_run.daily_fare_summary(), duckdb_frame(medium_dir, STREAMING_DAILY_FARE_SUMMARY_SQL))
+    every_day = duckdb_frame(medium_dir, STREAMING_DAILY_FARE_SUMMARY_SQL)
+    assert_same_rows(pipeline_run.daily_fare_summary(ended=True), every_day)
+
+
+def test_open_days_wait_until_the_stream_ends(spark, pipeline_run, medium_dir, tmp_path):
+    import pandas as pd
+
+    events = os.path.join(medium_dir, "quote_events.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(events, str(landing), 6, 0, 1)
+    running = QuoteEventPipeline(spark, str(landing), str(tmp_path / "state"))
+    running.start_ingest().awaitTermination()
+    running.start_daily_fare_summary().awaitTermination()
+    now = pd.Timestamp(running.curated_table().agg(F.max("arrivalTime")).first()[0])
+    shown, whole = running.daily_fare_summary().toPandas(), running.daily_fare_summary(ended=True).toPandas()
+    closed = pd.to_datetime(whole["searchDate"]) + pd.Timedelta(days=4) <= now
+    assert 0 < len(shown) == closed.sum() < len(whole)
+
+
+def test_drop_alerts_after_restart(pipeline_run, medium_dir):
+    assert_same_rows(pipeline_run.drop_alerts(), duckdb_frame(medium_dir, STREAMING_FARE_DROP_ALERTS_SQL))
+
+
+def test_route_alerts_after_restart(pipeline_run, medium_dir):
+    assert_same_rows(pipeline_run.route_alerts(), duckdb_frame(medium_dir, FARE_DRIFT_ALERTS_BY_ROUTE_SQL))
 
 
 def test_earliest_delivery_handles_empty_and_repeated_partitions():
