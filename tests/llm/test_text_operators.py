@@ -60,8 +60,30 @@ def test_long_lines_recur_from_two_documents_on(spark):
     rng = random.Random(10)
     long, short = prose(rng, 13), prose(rng, 5)
     rows = [(i, f"{prose(rng, 60)}\n{long}\n{short}\n{prose(rng, 50)}") for i in range(2)]
+    found = {row.doc_id: row.text for row in line_templates.drop_template_lines(documents(spark, rows)).collect()}
+    left = [i for i in range(2) if found[i] == rows[i][1]]
+    assert len(left) == 1 and found[1 - left[0]] == rows[1 - left[0]][1].replace(f"{long}\n", "")
+
+
+def test_versions_of_a_document_keep_their_text(spark):
+    """Versions that are 50% to 80% alike keep all lines but a notice they share with others."""
+    rng = random.Random(11)
+    notice = "The readers of this page have agreed to its terms and to all later ones."
+    lines = [prose(rng, 14).split() for _ in range(40)]
+    rows = [(i, f"{prose(rng, 80)}\n{notice}\n{prose(rng, 50)}") for i in range(5)]
+    for i in range(5, 20):
+        edited = [" ".join(f"{word}{i}" if rng.random() < 0.03 else word for word in line) for line in lines]
+        rows.append((i, "\n".join([*edited[:20], notice, *edited[20:]])))
     found = line_templates.drop_template_lines(documents(spark, rows)).collect()
-    assert {row.doc_id: row.text for row in found} == {i: text.replace(f"{long}\n", "") for i, text in rows}
+    assert {row.doc_id: row.text for row in found} == {i: text.replace(f"{notice}\n", "") for i, text in rows}
+
+
+def test_very_long_text_and_repeated_rows(spark):
+    rng = random.Random(12)
+    long = "\n".join(prose(rng, 12) for _ in range(20_000))
+    rows = [(1, long), (1, long), (2, "word " * 300_000), (3, None)]
+    found = line_templates.drop_template_lines(documents(spark, rows)).collect()
+    assert sorted(((row.doc_id, row.text) for row in found), key=str) == sorted(rows, key=str)
 
 
 def test_no_lines_in_empty_table(spark):
