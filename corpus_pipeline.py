@@ -53,8 +53,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """`doc_id` and the byte-level BPE `ids` of each text."""
-    return byte_pairs.encode_documents(docs, byte_pairs.default_ranks())
+    """`doc_id`, the byte-level BPE `ids` of each text, and the `text` they decode to."""
+    ranks = byte_pairs.default_ranks()
+    return byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks)
 
 
 STAGES = [

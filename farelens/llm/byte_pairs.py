@@ -114,6 +114,23 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     )
 
 
+def decoder(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the column `text` to batches with a column `ids`."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = BytePairCodec(ranks_path)
+        for batch in batches:
+            texts = [codec.decode(ids.values.to_pylist()).decode() for ids in batch.column("ids")]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
+
+    return decode
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """`encoded` (`doc_id` and `ids` of whole texts) with the `text` that the ids stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(decoder(ranks_path), "doc_id long, ids array<int>, text string")
+
+
 def digester(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks_path)

@@ -23,39 +23,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.common import written
+from farelens.llm.common import BITMAP_BITS, has_bit, set_bits, written
 from farelens.sources.tables import read_table
 
 #: A to Z in lower case, tabs as spaces, and what ends a piece of text as line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 #: Texts of about so many bytes are counted together before their counts are passed on.
 BYTES_AT_ONCE = 1 << 24
-#: Bits of a checksum that address the bitmap of frequent phrases, 16 MB.
-FILTER_BITS = 27
 UNKNOWN_LANGUAGE = "und"
 
 
 def bitmap_place(phrase: str = "phrase") -> F.Column:
     """Where a phrase's bit lies in the bitmap; `checksums` has the same for Python."""
     checksum = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col(phrase).cast("binary")))
-    return F.shiftright(checksum, 32 - FILTER_BITS)
+    return F.shiftright(checksum, 32 - BITMAP_BITS)
 
 
 def checksums(lang: bytes, phrases: pa.Array) -> np.ndarray:
     start = crc32(lang + b"\0")
-    return np.array([crc32(phrase, start) for phrase in phrases.to_pylist()], np.int64) >> (32 - FILTER_BITS)
-
-
-def frequent_bitmap(phrases: DataFrame) -> Broadcast:
-    """The bits of all `phrases`, at most 16 MB however many there are."""
-    place = bitmap_place() + 1
-    blocks = phrases.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    whole = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for block, bits in blocks.collect():
-        whole[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(whole)
+    return np.array([crc32(phrase, start) for phrase in phrases.to_pylist()], np.int64) >> (32 - BITMAP_BITS)
 
 
 def phrase_counts(lang: bytes, texts: list[bytes], filters: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
@@ -68,8 +54,7 @@ def phrase_counts(lang: bytes, texts: list[bytes], filters: list[np.ndarray]) ->
     # The phrase that starts at each word, or -1 where a piece of text ends before it does.
     phrases = np.where(np.array(pc.not_equal(vocabulary, b"\n"))[words], words, -1)
     for length, bits in enumerate(filters, start=1):
-        place = checksums(lang, names)
-        frequent = np.append(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1, 0).astype(bool)[phrases]
+        frequent = np.append(has_bit(bits, checksums(lang, names)), False)[phrases]
         starts = np.flatnonzero(frequent[:-1] & frequent[1:])
         pairs, known = np.unique(phrases[starts] << 32 | words[starts + length], return_inverse=True)
         added = vocabulary.take(pa.array(pairs & 0xFFFFFFFF))
@@ -163,7 +148,7 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, covere
     streams = [words.where(F.col("n") >= least).select("lang", "phrase", "n", none.alias("firsts"), none.alias("lasts"))]
     filters: list[Broadcast] = []
     for _ in range(1, longest):
-        filters.append(frequent_bitmap(streams[-1]))
+        filters.append(set_bits(streams[-1], bitmap_place()))
         counts = counted_phrases(texts, filters).where(F.col("n") >= least)
         streams.append(written(beside_shorter(written(counts, "phrase-counts"), streams[-1]), "phrase-streams"))
     found = None

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.session import checkpoint_root
@@ -15,6 +17,8 @@ from farelens.session import checkpoint_root
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 NUMBERING_BUCKETS = 4096
+#: Places in a bitmap, which so takes 16 MB.
+BITMAP_BITS = 27
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
@@ -42,6 +46,22 @@ def with_row_identity(df: DataFrame) -> DataFrame:
     return df.select("*", F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_number"))
 
 
+def set_bits(rows: DataFrame, place: Column) -> Broadcast:
+    """A bitmap of the places (0 to 2^27 - 1) that `rows` have, for tasks to
+    leave out early what cannot match them. It takes 16 MB for any number of rows."""
+    blocks = rows.groupBy(F.bitmap_bucket_number(place + 1).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")
+    )
+    whole = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
+    for block, bits in blocks.collect():
+        whole[(block - 1) * len(bits) : block * len(bits)] = np.frombuffer(bits, np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(whole)
+
+
+def has_bit(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """`rows` with column `name`: 0, 1, 2, ... within each value of `keys`.
 

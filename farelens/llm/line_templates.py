@@ -30,7 +30,8 @@ from farelens.llm.shingles import shingle_set
 from farelens.sources.tables import read_table
 
 WORD = re.compile(WORD_PATTERN)
-DIGIT = re.compile(r"[^\x20\x09-\x0D]*\d[^\x20\x09-\x0D]*")
+DIGIT = re.compile(r"\d")
+NUMBER = re.compile(r"[^\x20\x09-\x0D]*\d[^\x20\x09-\x0D]*")
 LEADING_WORDS = 2
 FIELDS = 6
 #: Share of a line's fields that must be constant.
@@ -54,7 +55,7 @@ ALIKE = 0.45
 SHORT_TEXT = 50
 ALIKE_SHORT = 0.75
 
-LINES = "text_hash long, line int, words int, leaf long, fields array<bigint>"
+LINES = "text_hash long, line int, least int, leaf long, fields array<int>"
 
 
 def different_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
@@ -68,27 +69,28 @@ def different_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, st
 
 
 def place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The leaf and field hashes of every line with words."""
-    from xxhash import xxh3_64_intdigest
+    """The leaf and field hashes of every line with words, and in how many documents it must recur."""
+    from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
-    hashed = lambda text: xxh3_64_intdigest(text) - 2**63
-    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
 
     def packed(rows: list[tuple]) -> pa.RecordBatch:
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-        return pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "words", "leaf", "fields"])
+        return pa.RecordBatch.from_arrays(columns, ["text_hash", "line", "least", "leaf", "fields"])
 
     rows = []
     for text_hash, text in different_texts(batches):
-        for number, line in enumerate(DIGIT.sub("0", text).split("\n")):
-            words = WORD.findall(line)
+        for number, line in enumerate(text.split("\n")):
+            words = WORD.findall(NUMBER.sub("0", line) if DIGIT.search(line) else line)
             if words:
                 rest = words[LEADING_WORDS:]
                 size = min(FIELDS, len(rest))
                 cuts = [len(rest) * i // size for i in range(size + 1)] if size else [0]
-                fields = [hashed(" ".join(rest[a:b])) for a, b in zip(cuts, cuts[1:])]
-                leaf = hashed(f"{len(words)} {' '.join(words[:LEADING_WORDS])}")
-                rows.append((text_hash, number, len(words), leaf, fields))
+                # Fields are only compared within a leaf, so 4 bytes tell them apart.
+                fields = [xxh32_intdigest(" ".join(rest[a:b])) - 2**31 for a, b in zip(cuts, cuts[1:])]
+                leaf = xxh3_64_intdigest(f"{len(words)} {' '.join(words[:LEADING_WORDS])}") - 2**63
+                least = LEAST_DOCUMENTS_LONG if len(words) >= LONG_LINE else LEAST_DOCUMENTS
+                rows.append((text_hash, number, least, leaf, fields))
         if len(rows) >= LINES_AT_ONCE:
             yield packed(rows)
             rows = []
@@ -175,9 +177,8 @@ def template_lines(documents: DataFrame) -> DataFrame:
     """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
     texts = documents.select("text_hash", "text").where("text != ''")
     versions = document_versions(texts)
-    least = F.when(F.col("words") >= LONG_LINE, LEAST_DOCUMENTS_LONG).otherwise(LEAST_DOCUMENTS)
     lines = texts.mapInArrow(place_lines, LINES).join(versions, "text_hash", "left")
-    lines = written(lines.withColumn("document", F.coalesce("document", "text_hash")).withColumn("least", least), "placed-lines")
+    lines = written(lines.withColumn("document", F.coalesce("document", "text_hash")), "placed-lines")
     return written(recurring_lines(lines).groupBy("text_hash").agg(F.collect_set("line").alias("lines")), "dropped-lines")
 
 

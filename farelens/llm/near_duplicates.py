@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.common import written
+from farelens.llm.common import BITMAP_BITS, has_bit, set_bits, written
 from farelens.llm.components import connected_components
 from farelens.llm.shingles import shingle_set
 from farelens.sources.tables import read_table
@@ -97,7 +97,7 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
 
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda tree: child(F.xxhash64(tree), 0)))
     rows = classes.select("class", roots.alias("node"), F.lit(None).cast("long").alias("parent"))
-    done = []
+    sketches, done = classes.select("class", "sketch"), []
     for depth in range(DEPTH + 1):
         shared = written(rows.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "tree-nodes")
         rows = written(rows.join(shared, "node"), "tree-members")
@@ -112,7 +112,8 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
         second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(SECOND_BRANCH)) == 0
         node = F.col("node")
         branches = F.when(second, F.array(child(node, 1), child(node, 2))).otherwise(F.array(child(node, 1)))
-        sketches = classes.select("class", "sketch")
+        # Few classes branch on, and only their sketches are needed further down.
+        sketches = written(sketches.join(rows.select("class").distinct(), "class"), "branching-sketches")
         rows = rows.join(sketches, "class").select("class", F.explode(branches).alias("node"), F.col("members").alias("parent"))
     return union(done)
 
@@ -177,17 +178,27 @@ def compared(least: float, every_pair: bool) -> Callable[[Iterator[pa.RecordBatc
 
 
 def full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """`class` and all its `shingles` for the asked classes."""
+    """`class` and all its `shingles` for the asked classes.
+
+    A bitmap of the wanted texts' hashes keeps all others from being moved.
+    """
+    wanted = written(
+        classes.join(asked, "class").select("class", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("text_hash")), "wanted-texts"
+    )
+    bits = set_bits(wanted, F.pmod("text_hash", F.lit(1 << BITMAP_BITS)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py() or "", width) for text in batch.column("text")]
-            columns = [pa.array([s.tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("class"), *columns], ["class", "shingles"])
-
-    wanted = classes.join(asked, "class").select("class", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("text_hash"))
-    texts = documents.join(wanted, "text_hash").where(F.col("key").eqNullSafe(F.col("_key"))).select("class", "text")
-    return written(texts.mapInArrow(sets, "class binary, shingles binary").dropDuplicates(["class"]), "shingle-sets")
+            likely = has_bit(bits.value, batch.column("text_hash").to_numpy() & ((1 << BITMAP_BITS) - 1))
+            batch = batch.filter(pa.array(likely))
+            found = [shingle_set(text.as_py() or "", width).tobytes() for text in batch.column("text")]
+            columns = [batch.column("key"), batch.column("text_hash"), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "shingles"])
+
+    kind = documents.schema["key"].dataType.simpleString()
+    found = documents.mapInArrow(sets, f"key {kind}, text_hash long, shingles binary")
+    sets_of = found.join(wanted, "text_hash").where(F.col("key").eqNullSafe(F.col("_key"))).select("class", "shingles")
+    return written(sets_of.dropDuplicates(["class"]), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:

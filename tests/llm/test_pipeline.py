@@ -17,7 +17,9 @@ def test_stages_on_odd_rows(spark, odd_dir):
         assert empty.count() == 0, name
         before, docs = docs, common.written(stage(spark, docs, odd_dir), "stage-test")
         assert 0 < docs.count() <= 3 * before.count(), name
-        assert docs.columns == (["doc_id", "ids"] if name == "byte-level BPE" else columns), name
+        assert docs.columns == (["doc_id", "ids", "text"] if name == "byte-level BPE" else columns), name
+    encoded = before.selectExpr("doc_id", "coalesce(text, '') AS text")
+    assert docs.select("doc_id", "text").exceptAll(encoded).isEmpty() and docs.count() == encoded.count()
 
 
 def test_whole_run(spark, small_dir):
