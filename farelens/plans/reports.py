@@ -12,6 +12,7 @@ from farelens.operators import curation, ranking, summaries
 from farelens.operators.group_quantiles import grouped_exact_quantiles
 from farelens.plans.inputs import CURATED_QUOTES_SQL, curated_quotes
 from farelens.schema import LEG_KEYS
+from farelens.session import checkpoint_root
 
 
 def leg_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +98,11 @@ def top_equipment_by_count(spark: SparkSession, folder: str) -> DataFrame:
 def top_groups_by_count(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 largest groups of each count report (legs, airline months,
     equipment, search and flight weekdays) in one table: report, rank, group
-    (its keys as text, segments shown with '/') and count."""
+    (its keys as text, segments shown with '/') and count. Three reports build
+    on the leg summary, which is computed once and checkpointed."""
     curated = curated_quotes(spark, folder)
-    legs = summaries.leg_summary(curated)
+    checkpoint_root(spark)
+    legs = summaries.leg_summary(curated).checkpoint()
     reports = [
         ("leg_summary", legs, LEG_KEYS),
         ("airline_monthly_summary", summaries.airline_monthly_summary(legs), ["segmentsAirlineName", "year", "month"]),

@@ -1,12 +1,13 @@
 """Durable load of dropped CSV files: curated quotes, quarantined lines and
 a per-file ledger.
 
-Each load writes its good rows (partitioned by flight year and month) and
-its bad lines tagged with a fresh load id, and only then appends the
-ledger rows of its files. The ledger is the commit: readers see the rows of
-committed loads only, and a load skips files the ledger already lists. A
-load that stops half way leaves rows no reader sees, and the next load
-takes its files again, so every line lands exactly once.
+Each load parses its lines once, into a folder that all executors share. It
+then writes its good rows (partitioned by flight year and month) and its bad
+lines tagged with a fresh load id, and last the ledger rows of its files in a
+folder of their own. The finished ledger folder is the commit: readers see the
+rows of committed loads only, and a load skips files the ledger already lists.
+A load that stops half way leaves rows no reader sees, and the next load takes
+its files again, so every line lands exactly once.
 
 One writer at a time per store.
 """
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 from farelens.operators.parallel import broadcast_if_small
 from farelens.schema import CURATED_COLUMNS, PARTITION_COLUMNS
 from farelens.sources import feed_lines
-from farelens.sources.paths import path_exists
+from farelens.sources.paths import finished_folders, path_exists, remove_folder
 
 # Most ledger entries (file names or load ids) joined by broadcast.
 MAX_BROADCAST_FILES = 200_000
 
+LEDGER_SCHEMA = "fileName string, dropDay date, totalLines bigint, goodRows bigint, badLines bigint, blankLines bigint"
 LEDGER_COLUMNS = ["fileName", "dropDay", "totalLines", "goodRows", "badLines", "blankLines"]
 QUARANTINE_COLUMNS = ["fileName", "lineNumber", "line", "reason"]
 LOADED_COLUMNS = ["fileName", "lineNumber", *CURATED_COLUMNS]
@@ -45,16 +46,14 @@ class FeedStore:
 
     # -- reading ----------------------------------------------------------
     def _ledger_rows(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.ledger_path):
-            return None
-        return self.spark.read.parquet(self.ledger_path)
+        loads = finished_folders(self.spark, self.ledger_path)
+        return self.spark.read.schema(f"{LEDGER_SCHEMA}, loadId string").parquet(*loads) if loads else None
 
     def ledger(self) -> DataFrame:
         """One row per finished file."""
         rows = self._ledger_rows()
         if rows is None:
-            schema = "fileName string, dropDay date, totalLines bigint, goodRows bigint, badLines bigint, blankLines bigint"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return rows.select(*LEDGER_COLUMNS)
 
     def _committed(self, path: str, columns: list[str], schema: str) -> DataFrame:
@@ -95,50 +94,25 @@ class FeedStore:
     def load(self, lines: DataFrame) -> str | None:
         """Load the not yet finished files among `lines`; returns the load id,
         or None when nothing was pending. Whole files must be present."""
-        classified = feed_lines.classify_lines(self.pending(lines))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        pending = self.pending(lines)
+        if pending.isEmpty():
+            return None
+        load_id = uuid.uuid4().hex
+        tag = F.lit(load_id).alias("loadId")
+        parsed = f"{self.root}/parsed/{load_id}"
         try:
-            ledger = feed_lines.file_ledger(classified)
-            if ledger.isEmpty():
-                return None
-            load_id = uuid.uuid4().hex
-            tag = F.lit(load_id).alias("loadId")
+            feed_lines.classify_lines(pending).write.parquet(parsed)
+            classified = self.spark.read.parquet(parsed)
             good = feed_lines.good_quotes(classified).select(*LOADED_COLUMNS, tag)
             # Rebalance spreads a hot month over several writers while keeping
             # each writer's output in few partition folders.
-            (
-                good.hint("rebalance", *PARTITION_COLUMNS)
-                .write.mode("append")
-                .partitionBy(*PARTITION_COLUMNS)
-                .parquet(self.quotes_path)
-            )
-            feed_lines.quarantined(classified).select(*QUARANTINE_COLUMNS, tag).write.mode("append").parquet(
-                self.quarantine_path
-            )
-            ledger.select(*LEDGER_COLUMNS, tag).coalesce(1).write.mode("append").parquet(self.ledger_path)
+            good.hint("rebalance", *PARTITION_COLUMNS).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.quotes_path)
+            bad = feed_lines.quarantined(classified).select(*QUARANTINE_COLUMNS, tag)
+            bad.write.mode("append").parquet(self.quarantine_path)
+            feed_lines.file_ledger(classified).select(*LEDGER_COLUMNS, tag).write.parquet(f"{self.ledger_path}/{load_id}")
             return load_id
         finally:
-            classified.unpersist()
-
-
-    def load_by_drop_day(self, lines: DataFrame) -> list[str]:
-        """Load pending files one drop day at a time, oldest day first; each
-        day commits on its own, so a stop keeps the days already finished.
-        Returns the load ids."""
-        pending = self.pending(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            day = feed_lines.drop_day(F.col("fileName"))
-            # One row per drop day reaches the driver.
-            days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy(F.col("d").asc_nulls_last()).collect()]
-            loads = []
-            for d in days:
-                picked = pending.where(day.isNull() if d is None else day == F.lit(d))
-                load_id = self.load(picked)
-                if load_id:
-                    loads.append(load_id)
-            return loads
-        finally:
-            pending.unpersist()
+            remove_folder(self.spark, parsed)
 
 
 LINES_SCHEMA = T.StructType(

@@ -19,3 +19,9 @@ def finished_folders(spark: SparkSession, root: str) -> list[str]:
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getParent().toString() for status in fs.globStatus(pattern) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself for its own use."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -1,8 +1,7 @@
 """Incremental load of dropped feed files as a file stream.
 
-Line files landing in a folder are read as a stream; each micro-batch is
-handed to a FeedStore, which loads its files drop day by drop day, oldest
-first. The ledger makes a replayed batch a no-op, and the stream's
+Line files landing in a folder are read as a stream, oldest first; each
+micro-batch is handed to a FeedStore, which loads all its files together. The ledger makes a replayed batch a no-op, and the stream's
 checkpoint lives beside the store, so a stopped run resumes where it left
 off without repeating or losing a line.
 """
@@ -32,7 +31,7 @@ def start_feed_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)
     writer = (
-        lines.writeStream.foreachBatch(lambda batch, _batch_id: store.load_by_drop_day(batch))
+        lines.writeStream.foreachBatch(lambda batch, _batch_id: store.load(batch))
         .option("checkpointLocation", f"{store.root}/_stream")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
