@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.schema import RAW_COLUMNS
+from farelens.operators.curation import enrich_quotes
+from farelens.schema import CURATED_COLUMNS, KEPT_COLUMNS, RAW_COLUMNS
 from farelens.sources.feed_lines import INTEGER_PATTERN
 
 PREFIX = "segments"
@@ -27,13 +28,22 @@ NUMBER_TYPES = {
 LONGEST_STAY = 14
 
 
+def split_lists() -> list[Column]:
+    """The per-segment columns split into lists of text."""
+    return [F.split(F.col(c).cast("string"), r"\|\|", -1).alias(n) for n, c in SEGMENT_LISTS.items()]
+
+
+def lists_agree() -> Column:
+    """Whether the lists of a quote are equally long; null if it has none."""
+    sizes = [F.array_size(n) for n in SEGMENT_LISTS]
+    return F.least(*sizes) == F.greatest(*sizes)
+
+
 def segment_lists(raw: DataFrame) -> DataFrame:
     """`legId` and the split per-segment lists of quotes whose lists agree in
     length. A null list is empty; quotes without any list are left out."""
-    lists = raw.select("legId", *[F.split(F.col(c).cast("string"), r"\|\|", -1).alias(n) for n, c in SEGMENT_LISTS.items()])
-    sizes = [F.array_size(n) for n in SEGMENT_LISTS]
     none = F.array().cast("array<string>")
-    return lists.where(F.least(*sizes) == F.greatest(*sizes)).select(
+    return raw.select("legId", *split_lists()).where(lists_agree()).select(
         "legId", *[F.coalesce(n, none).alias(n) for n in SEGMENT_LISTS]
     )
 
@@ -53,6 +63,36 @@ def leg_segments(raw: DataFrame) -> DataFrame:
     return segments.groupBy("legId", "segment", *SEGMENT_LISTS).agg(F.count(F.lit(1)).alias("quotes"))
 
 
+def fill_missing_distances(raw: DataFrame) -> DataFrame:
+    """Curated quotes whose missing travel distance is the sum of their
+    segments' distances, with `distanceSource` telling where it is from.
+
+    A segment without a distance gets the one shown most often between its
+    airports, the smallest on a tie. Distances are added up once per distinct
+    route; quotes that have a distance take no part in the join.
+    """
+    hop = ["departureAirportCode", "arrivalAirportCode", "distance"]
+    none = F.array().cast("array<string>")
+    route = F.when(lists_agree(), F.arrays_zip(*[F.coalesce(n, none).alias(n) for n in hop]))
+    hops = lambda rows: rows.select("*", F.explode("route").alias("hop")).select(
+        "route", *[entry(F.col(f"hop.{n}"), n).alias(n) for n in hop]
+    )
+    shown = hops(raw.select(*split_lists()).select(route.alias("route"))).drop("route").dropna().groupBy(*hop).count()
+    usual = shown.groupBy(*hop[:2]).agg(F.max_by("distance", F.struct("count", -F.col("distance"))).alias("usual"))
+
+    lacking = raw.where("totalTravelDistance IS NULL").select(*KEPT_COLUMNS, *split_lists()).select(*KEPT_COLUMNS, route.alias("route"))
+    lengths = hops(lacking.select("route").distinct()).join(usual, hop[:2], "left").groupBy("route").agg(
+        F.sum(F.coalesce("distance", "usual")).alias("length"),
+        F.count_if(F.coalesce("distance", "usual").isNull()).alias("unknown"),
+    )
+    summed = lengths.where("unknown = 0").select("route", F.col("length").try_cast("int").alias("length"))
+    filled = lacking.join(summed, "route", "left").withColumn("totalTravelDistance", F.col("length"))
+    source = F.when(F.col("length").isNotNull(), "segments").alias("distanceSource")
+    stated = raw.where("totalTravelDistance IS NOT NULL").select(*KEPT_COLUMNS, F.lit("quote").alias("distanceSource"))
+    rows = stated.union(filled.select(*KEPT_COLUMNS, source))
+    return enrich_quotes(rows, ["distanceSource"]).select(*CURATED_COLUMNS, "distanceSource")
+
+
 def hub_connections(raw: DataFrame) -> DataFrame:
     """Connections at each airport and the minutes between arrival and departure.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelens.operators import trips
 from farelens.operators.curation import enrich_quotes
 from farelens.plans.feeds import csv_drop_ingest
-from farelens.plans.inputs import itineraries
+from farelens.plans.inputs import curated_quotes_sql, itineraries
 from farelens.schema import CURATED_COLUMNS, KEPT_COLUMNS
 from farelens.session import state_path
 from farelens.sources.quote_files import write_curated
@@ -30,6 +30,11 @@ def hub_connections(spark: SparkSession, folder: str) -> DataFrame:
     return trips.hub_connections(itineraries(spark, folder))
 
 
+def fill_missing_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated quotes with missing distances summed up from their segments."""
+    return trips.fill_missing_distances(itineraries(spark, folder))
+
+
 def leg_fare_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each leg's periods of constant lowest fare."""
     return trips.leg_fare_history(itineraries(spark, folder))
@@ -104,6 +109,25 @@ SELECT airport, count(*) AS connections, count(*) FILTER (WHERE departure < arri
 FROM connections GROUP BY airport
 """
 
+FILL_MISSING_DISTANCES_SQL = f"""
+WITH segments AS MATERIALIZED ({_QUOTE_SEGMENTS_SQL}),
+usual AS (
+  SELECT departureAirportCode, arrivalAirportCode, distance AS usual FROM segments
+  WHERE departureAirportCode IS NOT NULL AND arrivalAirportCode IS NOT NULL AND distance IS NOT NULL
+  GROUP BY departureAirportCode, arrivalAirportCode, distance
+  QUALIFY row_number() OVER (PARTITION BY departureAirportCode, arrivalAirportCode ORDER BY count(*) DESC, distance) = 1
+), lengths AS (
+  SELECT quote, CAST(sum(coalesce(distance, usual)) AS INTEGER) AS length
+  FROM segments LEFT JOIN usual USING (departureAirportCode, arrivalAirportCode)
+  GROUP BY quote HAVING count(*) = count(coalesce(distance, usual))
+), filled AS MATERIALIZED (
+  SELECT i.* REPLACE (coalesce(totalTravelDistance, length) AS totalTravelDistance),
+         CASE WHEN totalTravelDistance IS NOT NULL THEN 'quote' WHEN length IS NOT NULL THEN 'segments' END AS distanceSource
+  FROM (SELECT row_number() OVER () AS quote, * FROM itineraries) i LEFT JOIN lengths USING (quote)
+)
+SELECT * FROM ({curated_quotes_sql("filled")}) POSITIONAL JOIN (SELECT distanceSource FROM filled)
+"""
+
 LEG_FARE_HISTORY_SQL = """
 WITH days AS (
   SELECT legId, searchDate, min(totalFare) AS fare FROM itineraries WHERE totalFare IS NOT NULL GROUP BY ALL

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from farelens.plans import feeds, ingest, models, profiles, quotes, reports, streams, trips
+from farelens.plans import feeds, ingest, markets, models, profiles, quotes, reports, streams, trips
 from farelens.plans.inputs import CURATED_QUOTES_SQL
 from tests.compare import assert_same_rows, duckdb_frame
 
 
 def _pairs():
     pairs = []
-    for module in (quotes, reports, profiles, models, ingest, feeds, streams, trips):
+    for module in (quotes, reports, profiles, models, ingest, feeds, streams, trips, markets):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
