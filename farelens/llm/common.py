@@ -46,6 +46,21 @@ def with_row_identity(df: DataFrame) -> DataFrame:
     return df.select("*", F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_number"))
 
 
+def unpacked(record: str, columns: list[str], added: list[str]) -> list[Column]:
+    """The fields `columns` of the struct `record`. One that has the name of an
+    `added` column is called `own_<name>`, with more `own_` if that is taken too."""
+    taken = {name.lower() for name in [*columns, *added]}
+    fields = []
+    for name in columns:
+        free = name
+        if name.lower() in {other.lower() for other in added}:
+            while free.lower() in taken:
+                free = f"own_{free}"
+            taken.add(free.lower())
+        fields.append(F.col(record).getField(name).alias(free))
+    return fields
+
+
 def set_bits(rows: DataFrame, place: Column) -> Broadcast:
     """A bitmap of the places (0 to 2^27 - 1) that `rows` have, for tasks to
     leave out early what cannot match them. It takes 16 MB for any number of rows."""

@@ -32,9 +32,10 @@ FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 #: Share of a document's words that content lines must hold.
 CONTENT_SHARE = 0.5
-#: Labelled documents to train on, and lines of each of them.
+#: Labelled documents to train on, and from each of them up to so many runs of so many lines.
 TRAINING_DOCUMENTS = 2000
-TRAINING_LINES = 32
+TRAINING_RUNS = 4
+RUN_LINES = 32
 STEPS = 150
 SMOOTHING = 1e-3
 
@@ -139,14 +140,23 @@ def fit_field(documents: list[tuple[list[list[float]], int]]) -> LineField:
     return LineField(weights, moves)
 
 
+def training_runs(lines: list) -> list[list]:
+    """Runs of neighbouring lines spread over the whole document: all lines of
+    up to 128, else 32 from the middle of each quarter."""
+    runs = min(TRAINING_RUNS, math.ceil(len(lines) / RUN_LINES))
+    bounds = [len(lines) * i // runs for i in range(runs + 1)] if runs else []
+    starts = [a + max(0, b - a - RUN_LINES) // 2 for a, b in zip(bounds, bounds[1:])]
+    return [lines[start : min(start + RUN_LINES, end)] for start, end in zip(starts, bounds[1:])]
+
+
 def train_field(documents: DataFrame, labels: DataFrame) -> LineField | None:
-    """The field fitted to a sample of about 2000 labelled documents, 32 lines
-    of each; None if they don't show both labels."""
+    """The field fitted to a sample of about 2000 labelled documents, up to 128
+    lines from all over each; None if they don't show both labels."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(text_lines(text or "")[1][:TRAINING_LINES], label) for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "label")))]
-            rows = [row for row in rows if row[0]]
+            marked = zip(*(batch.column(c).to_pylist() for c in ("text", "label")))
+            rows = [(run, label) for text, label in marked for run in training_runs(text_lines(text or "")[1])]
             if rows:
                 features = pa.array([row[0] for row in rows], pa.list_(pa.list_(pa.float64())))
                 yield pa.RecordBatch.from_arrays([features, pa.array([row[1] for row in rows], pa.int32())], ["lines", "label"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.common import fresh_folder, numbered, written
+from farelens.llm.common import fresh_folder, numbered, unpacked, written
 from farelens.sources.tables import read_table
 
 SLOTS = 8192
@@ -20,11 +20,6 @@ SLOTS = 8192
 RECORD_OVERHEAD = 16
 
 
-def with_slots(records: DataFrame, *identity: str, slots: int = SLOTS) -> DataFrame:
-    """`records` with `virtual_slot`, the hash of the `identity` columns (nulls allowed)."""
-    return records.withColumn("virtual_slot", F.pmod(F.xxhash64(*identity), F.lit(slots)))
-
-
 def even_map(spark: SparkSession, shards: int, slots: int = SLOTS) -> DataFrame:
     """Slots dealt to shards in turn, before any size is known."""
     return spark.range(slots).select(
@@ -92,14 +87,19 @@ def shard_records(records: DataFrame, identity: list[str], shards: int, folder:
     bytes, is the one used. Both versions are stored in `folder`. `place`
     counts a shard's records from 0 without gaps. `records` is read more
     than once. Rows equal in all `identity` columns share a slot; an empty
-    table gives an empty result.
+    table gives an empty result. A column of `records` that has the name of
+    an added one is returned as `own_<name>`.
     """
-    slotted = with_slots(records, *identity)
+    slotted = records.select(
+        F.struct("*").alias("record"), F.struct(*identity).alias("identity"), "size",
+        F.pmod(F.xxhash64(*identity), F.lit(SLOTS)).alias("virtual_slot"),
+    )
     slot_bytes = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     first = store_map(even_map(records.sparkSession, shards), folder, 1)
     current = store_map(rebalanced(first, slot_bytes, shards), folder, 2)
     sharded = slotted.join(F.broadcast(current), "virtual_slot")
-    return numbered(sharded, ["shard"], identity, "place")
+    added = ["virtual_slot", "shard", "place"]
+    return numbered(sharded, ["shard"], ["identity"], "place").select(*unpacked("record", records.columns, added), *added)
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:

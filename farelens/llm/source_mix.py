@@ -4,22 +4,20 @@ Among all ways to take each document at some rate between 0 and 3 so that
 every source gives its target number of words, entropy balancing picks the
 one nearest to taking each document once. Its rates are exp(x * size), one x
 per source, cut at 3. Newton's method finds x from the number of documents
-of each size, which is all that the condition depends on; sources are solved
-in parallel. Rates then become whole numbers of copies, largest documents
-first, each size making up for the words that the larger ones took too few
+of each size, which is all that the condition depends on; each of its steps
+is one aggregate by source, for all sources together. Rates then become whole
+numbers of copies, largest documents first, each size making up for the words that the larger ones took too few
 or too many.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.llm.common import WORD_PATTERN, numbered, written
+from farelens.llm.common import WORD_PATTERN, numbered, unpacked, written
 from farelens.sources.tables import read_table
 
 MOST_COPIES = 3
@@ -27,31 +25,71 @@ WEIGHT_CYCLE = 3
 NEWTON_STEPS = 100
 #: Relative error of a source's words at which Newton's method stops.
 CLOSE = 1e-9
+OPEN = float("inf")
+
+
+#: Sums of this type do not depend on the order of rows, so that reruns agree.
+EXACT = "decimal(32,12)"
+SOURCE = ["of_source", "no_source"]
+
+
+def source_key(source: str = "source") -> list[Column]:
+    """The columns `SOURCE`, which tell sources apart and are never null."""
+    return [F.coalesce(source, F.lit("")).alias(SOURCE[0]), F.col(source).isNull().alias(SOURCE[1])]
+
+
+def newton_step(cells: DataFrame, tilts: DataFrame) -> DataFrame:
+    """`tilts` after one more step towards the sources' targets.
+
+    x stays between `low` and `high`, which are known to give too few and too
+    many words. A step that would leave them halves them instead, or goes
+    further out where one is still open.
+    """
+    scaled = F.col("size") / F.col("mean_size")
+    free = F.exp(F.least(F.col("x") * scaled, F.lit(2.0)))
+    words = F.least(free, F.lit(float(MOST_COPIES))) * F.col("size") * F.col("documents")
+    sums = cells.join(tilts.drop("target"), SOURCE).groupBy(*SOURCE, "target", "mean_size", "x", "low", "high", "moving").agg(
+        F.sum(words.cast(EXACT)).cast("double").alias("given"),
+        F.sum(F.when(free < MOST_COPIES, words * scaled).otherwise(0.0).cast(EXACT)).cast("double").alias("slope"),
+    )
+    error = F.col("given") - F.col("target")
+    bounded = sums.withColumns(
+        {
+            "moving": F.col("moving") & (F.abs(error) > CLOSE * F.col("target")),
+            "low": F.when(error < 0, F.col("x")).otherwise(F.col("low")),
+            "high": F.when(error < 0, F.col("high")).otherwise(F.col("x")),
+            "step": F.when(F.col("slope") > 0, F.col("x") - error / F.col("slope")),
+        }
+    )
+    outside = (
+        F.when(F.col("high") == OPEN, 2 * F.col("x") + 1)
+        .when(F.col("low") == -OPEN, 2 * F.col("x") - 1)
+        .otherwise((F.col("low") + F.col("high")) / 2)
+    )
+    following = F.when((F.col("step") > F.col("low")) & (F.col("step") < F.col("high")), F.col("step")).otherwise(outside)
+    return bounded.select(
+        *SOURCE, "target", "mean_size", F.when(F.col("moving"), following).otherwise(F.col("x")).alias("x"), "low", "high", "moving"
+    )
 
 
-def balanced_rates(sizes: np.ndarray, documents: np.ndarray, target: float) -> np.ndarray:
-    """Rate per size so that the sizes' documents give `target` words."""
-    words = (sizes * documents).astype(float)
-    total = words.sum()
-    if target >= MOST_COPIES * total:
-        return np.full(len(sizes), float(MOST_COPIES))
-    if target <= 0 or total == 0:
-        return np.where(sizes == 0, 1.0, 0.0)
-    scaled = sizes / (total / documents.sum())
-    low, high, x = -math.inf, math.inf, 0.0
+def balanced_rates(cells: DataFrame) -> DataFrame:
+    """`cells` (sizes of each source with their `documents`, and the source's
+    `source_size` and `target`) with the `rate` at which documents of that
+    size are taken, so that each source gives its target words."""
+    reachable = (F.col("target") > 0) & (F.col("target") < MOST_COPIES * F.col("source_size"))
+    tilts = cells.groupBy(*SOURCE, "source_size", "target").agg(F.sum("documents").alias("documents")).select(
+        *SOURCE, "target",
+        F.greatest(F.col("source_size") / F.col("documents"), F.lit(1e-9)).alias("mean_size"),
+        F.lit(0.0).alias("x"), F.lit(-OPEN).alias("low"), F.lit(OPEN).alias("high"), reachable.alias("moving"),
+    )
+    tilts = written(tilts, "source-tilts")
     for _ in range(NEWTON_STEPS):
-        free = np.exp(np.minimum(x * scaled, 2.0))
-        rates = np.minimum(free, MOST_COPIES)
-        error = (rates * words).sum() - target
-        if abs(error) <= CLOSE * target:
+        if tilts.where("moving").isEmpty():
             break
-        low, high = (x, high) if error < 0 else (low, x)
-        slope = np.where(free < MOST_COPIES, rates * words * scaled, 0).sum()
-        step = x - error / slope if slope > 0 else math.nan
-        if not low < step < high:  # outside the known bracket: halve it, or widen it where it is open
-            step = (low + high) / 2 if math.isfinite(low + high) else (2 * x + 1 if high == math.inf else 2 * x - 1)
-        x = step
-    return rates
+        tilts = written(newton_step(cells, tilts), "source-tilts")
+    tilted = F.least(F.exp(F.least(F.col("x") * F.col("size") / F.col("mean_size"), F.lit(2.0))), F.lit(float(MOST_COPIES)))
+    rate = F.when(reachable, tilted).when(F.col("target") > 0, float(MOST_COPIES)).otherwise(0.0)
+    return cells.join(tilts.drop("target"), SOURCE).select(*cells.columns, rate.alias("rate"))
 
 
 def whole_copies(sizes: np.ndarray, documents: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -69,11 +107,11 @@ def whole_copies(sizes: np.ndarray, documents: np.ndarray, rates: np.ndarray) ->
     return np.array(copies, np.int64)
 
 
-def solve_source(cells: pd.DataFrame) -> pd.DataFrame:
+def round_source(cells: pd.DataFrame) -> pd.DataFrame:
     """Adds `copies` to the sizes of one source."""
     cells = cells.sort_values("size", ascending=False)
-    sizes, documents = cells["size"].to_numpy(), cells["documents"].to_numpy()
-    return cells.assign(copies=whole_copies(sizes, documents, balanced_rates(sizes, documents, cells["target"].iloc[0])))
+    copies = whole_copies(*(cells[name].to_numpy() for name in ("size", "documents", "rate")))
+    return cells.drop(columns="rate").assign(copies=copies)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -110,22 +148,22 @@ def mix_sources(documents: DataFrame, identity: list[str]) -> DataFrame:
     `documents` has the `identity` columns, `source` and `size` in words and
     is read several times. Which of several documents of equal size and
     source get one copy more follows the hash of `identity`, so that reruns
-    agree. Documents without words are taken once.
+    agree. Documents without words are taken once. A column of `documents` that
+    has the name of an added one is returned as `own_<name>`.
     """
     cells = documents.groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents"))
     targets = source_targets(cells.select("source", (F.col("size") * F.col("documents")).alias("words")))
-    targets = targets.withColumnRenamed("source", "_of")
-    posed = cells.join(targets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    schema = "source string, size long, documents long, source_size long, target double, copies long"
-    solved = written(posed.groupBy("source").applyInPandas(solve_source, schema), "source-mix")
-    keyed = lambda df: df.withColumn("_source", F.coalesce("source", F.lit(""))).withColumn("_none", F.col("source").isNull())
-    cell = ["_source", "_none", "size"]
-    placed = numbered(keyed(documents), cell, identity, "_nth").join(keyed(solved).drop("source"), cell)
-    upto = lambda place: F.floor(F.col("copies") * place / F.col("documents"))
-    return placed.select(
-        *documents.columns, "source_size", "target",
-        (upto(F.col("_nth") + 1) - upto(F.col("_nth"))).cast("int").alias("copies"),
+    posed = cells.select(*source_key(), "size", "documents").join(
+        targets.select(*source_key(), "source_size", "target"), SOURCE
     )
+    rates = balanced_rates(written(posed, "source-sizes"))
+    schema = "of_source string, no_source boolean, size long, documents long, source_size long, target double, copies long"
+    solved = written(rates.groupBy(*SOURCE).applyInPandas(round_source, schema), "source-mix")
+    rows = documents.select(F.struct("*").alias("record"), F.struct(*identity).alias("identity"), *source_key(), "size")
+    placed = numbered(rows, [*SOURCE, "size"], ["identity"], "nth").join(solved, [*SOURCE, "size"])
+    upto = lambda place: F.floor(F.col("copies") * place / F.col("documents"))
+    added = {"source_size": F.col("source_size"), "target": F.col("target"), "copies": (upto(F.col("nth") + 1) - upto(F.col("nth"))).cast("int")}
+    return placed.select(*unpacked("record", documents.columns, list(added)), *[column.alias(name) for name, column in added.items()])
 
 
 def word_count(text: str = "text") -> F.Column:

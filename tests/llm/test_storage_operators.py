@@ -101,6 +101,14 @@ def test_shards_are_even_and_places_gapless(spark, tmp_path):
         assert places == list(range(len(places)))
 
 
+def test_shards_keep_columns_with_the_names_of_added_ones(spark, tmp_path):
+    table = spark.createDataFrame([(1, 20, "mine", 3), (2, 30, None, 4)], "doc_id long, size long, shard string, virtual_slot int")
+    found = shards.shard_records(table, ["doc_id"], 2, str(tmp_path / "maps"))
+    assert found.columns == ["doc_id", "size", "own_shard", "own_virtual_slot", "virtual_slot", "shard", "place"]
+    assert sorted((row.doc_id, row.own_shard, row.own_virtual_slot) for row in found.collect()) == [(1, "mine", 3), (2, None, 4)]
+    assert shards.shard_records(table.limit(0), ["doc_id"], 2, str(tmp_path / "none")).collect() == []
+
+
 def test_growing_moves_only_the_new_shards_bytes(spark):
     sizes = spark.range(shards.SLOTS).select(F.col("id").alias("virtual_slot"), (F.col("id") % 97 + 1).alias("bytes"))
     before = shards.rebalanced(shards.even_map(spark, 8), sizes, 8)

@@ -214,12 +214,50 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert source_mix.mix_sources(table.limit(0), ["doc_id"]).collect() == []
 
 
-def test_rates_solve_the_balance():
-    sizes, counts = np.array([3000, 40, 5, 1]), np.array([3, 50, 70, 9])
-    for share in (0.01, 0.5, 1.0, 2.4, 2.999, 3.0, 5.0):
-        target = share * (sizes * counts).sum()
-        rates = source_mix.balanced_rates(sizes, counts, target)
-        assert (rates * sizes * counts).sum() == pytest.approx(min(share, 3) * (sizes * counts).sum(), rel=1e-6)
+def test_rates_solve_the_balance(spark):
+    cells, total = [(3000, 3), (40, 50), (5, 70), (1, 9)], 3000 * 3 + 40 * 50 + 5 * 70 + 9
+    shares = (0.0, 0.01, 0.5, 1.0, 2.4, 2.999, 3.0, 5.0)
+    rows = [(str(share), False, *cell, total, share * total) for share in shares for cell in cells]
+    schema = "of_source string, no_source boolean, size long, documents long, source_size long, target double"
+    found = source_mix.balanced_rates(spark.createDataFrame(rows, schema)).collect()
+    for share in shares:
+        given = sum(row.rate * row.size * row.documents for row in found if row.of_source == str(share))
+        assert given == pytest.approx(min(share, 3) * total, rel=1e-6)
+
+
+def plain_targets(sizes: dict) -> dict:
+    """Targets by weight 1, 2, 3; what exceeds 3 times a source goes round again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights = {name: i % 3 + 1 for i, name in enumerate(names)}
+    full, total = set(), sum(sizes.values())
+    while True:
+        rest = total - sum(3 * sizes[name] for name in full)
+        free = sum(weights[name] for name in names if name not in full)
+        targets = {name: 3 * sizes[name] if name in full else rest * weights[name] / free for name in names}
+        over = {name for name in names if targets[name] > 3 * sizes[name]}
+        if not over:
+            return targets
+        full |= over
+
+
+def test_targets_match_plain_sharing(spark):
+    for sizes in ({"a": 100, "b": 1, "c": 2, None: 50}, {"b": 10, "a": 900, "z": 5, "c": 40, "é": 7}, {"a": 5}):
+        found = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, words long")).collect()
+        assert {row.source: row.target for row in found} == pytest.approx(plain_targets(sizes))
+
+
+def test_mix_keeps_columns_with_the_names_of_added_ones(spark):
+    table = spark.createDataFrame([(1, "a", 5, "mine", 7), (2, None, 5, None, 8)], "doc_id long, source string, size long, Copies string, nth int")
+    mix = source_mix.mix_sources(table, ["doc_id"])
+    assert mix.columns == ["doc_id", "source", "size", "own_Copies", "nth", "source_size", "target", "copies"]
+    assert sorted((row.doc_id, row.own_Copies, row.nth) for row in mix.collect()) == [(1, "mine", 7), (2, None, 8)]
+
+
+def test_training_lines_come_from_all_over_a_document():
+    for count in (0, 1, 32, 33, 100, 128):
+        assert sum(line_quality.training_runs(list(range(count))), []) == list(range(count))
+    runs = line_quality.training_runs(list(range(4000)))
+    assert [len(run) for run in runs] == [32] * 4 and [run[0] // 1000 for run in runs] == [0, 1, 2, 3]
 
 
 def test_toxicity_is_learned_from_other_folds(spark):
