@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.plans.inputs import curated_quotes
 from farelens.session import state_path
@@ -46,6 +47,17 @@ def csv_drop_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return store.quotes()
 
 
+def redelivered_file_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop files delivered again under a new name, with their original and the
+    number of quotes that this took out of the stored table."""
+    store = _store(spark, "redelivered_file_cleanup", folder)
+    store.load(_lines(spark, folder))
+    again = feed_lines.redelivered_files(_lines(spark, folder))
+    store.withdraw(again)
+    loaded = store.ledger().select("fileName", F.col("goodRows").alias("removedRows"))
+    return again.join(loaded, "fileName")
+
+
 def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load dropped files as a stream over runs that may stop and resume;
     returns the per-file ledger."""

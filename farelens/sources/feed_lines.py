@@ -168,3 +168,22 @@ def file_ledger(classified: DataFrame) -> DataFrame:
         F.count_if(kind.isin(*REASONS)).alias("badLines"),
         F.count_if(kind == "blank").alias("blankLines"),
     ).select("fileName", drop_day(F.col("fileName")).alias("dropDay"), "totalLines", "goodRows", "badLines", "blankLines")
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same lines under the same numbers as another file,
+    with that `originalFile`: the one of the earliest drop day, then the first
+    by name.
+
+    Files are told apart by their number of lines and two sums of 64-bit line
+    hashes, so that no file is gathered in one task.
+    """
+    hashes = F.xxhash64("lineNumber", "line"), F.xxhash64("line", "lineNumber", F.lit("second"))
+    files = lines.groupBy("fileName").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(h.cast("decimal(20,0)")).alias(f"hash{i}") for i, h in enumerate(hashes)]
+    )
+    content = ["lines", "hash0", "hash1"]
+    day = drop_day(F.col("fileName"))
+    originals = files.groupBy(*content).agg(F.min(F.struct(day.isNull().alias("undated"), day.alias("day"), "fileName")).alias("first"))
+    named = originals.select(*content, F.col("first.fileName").alias("originalFile"))
+    return files.join(named, content).where("fileName != originalFile").select("fileName", "originalFile")

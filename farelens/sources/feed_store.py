@@ -43,6 +43,7 @@ class FeedStore:
         self.quotes_path = f"{self.root}/quotes"
         self.quarantine_path = f"{self.root}/quarantine"
         self.ledger_path = f"{self.root}/ledger"
+        self.withdrawn_path = f"{self.root}/withdrawn"
 
     # -- reading ----------------------------------------------------------
     def _ledger_rows(self) -> DataFrame | None:
@@ -66,8 +67,16 @@ class FeedStore:
         stored = self.spark.read.schema(f"{schema}, loadId string").parquet(path)
         return stored.join(loads, "loadId", "left_semi").select(*columns)
 
+    def _without_withdrawn(self, rows: DataFrame) -> DataFrame:
+        lists = finished_folders(self.spark, self.withdrawn_path)
+        if not lists:
+            return rows
+        files = self.spark.read.schema("fileName string").parquet(*lists)
+        return rows.join(broadcast_if_small(files, MAX_BROADCAST_FILES), "fileName", "left_anti")
+
     def quotes(self) -> DataFrame:
-        """Curated quotes of every committed load, with fileName and lineNumber."""
+        """Curated quotes of every committed load, with fileName and lineNumber,
+        except those of withdrawn files."""
         schema = (
             "fileName string, lineNumber int, legId string, searchDate date, flightDate date, "
             "startingAirport string, destinationAirport string, travelDuration string, isNonStop boolean, "
@@ -75,7 +84,7 @@ class FeedStore:
             "segmentsEquipmentDescription string, flightDayOfWeek int, searchDayOfWeek int, year int, "
             "month int, isNonStopInt int, duration int, diffSearchFlightDate int"
         )
-        return self._committed(self.quotes_path, LOADED_COLUMNS, schema)
+        return self._without_withdrawn(self._committed(self.quotes_path, LOADED_COLUMNS, schema))
 
     def quarantine(self) -> DataFrame:
         """Bad lines of every committed load, with their reason."""
@@ -114,6 +123,16 @@ class FeedStore:
         finally:
             remove_folder(self.spark, parsed)
 
+    def withdraw(self, files: DataFrame) -> None:
+        """Take all quotes of `files` (fileName) out of the stored table for good.
+
+        The finished list of their names is the commit. The ledger keeps the
+        files, so that they are not loaded again.
+        """
+        added = self._without_withdrawn(files.select("fileName").distinct())
+        if not added.isEmpty():
+            added.write.parquet(f"{self.withdrawn_path}/{uuid.uuid4().hex}")
+
 
 LINES_SCHEMA = T.StructType(
     [

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelens.plans import feeds
 from farelens.schema import RAW_SCHEMA, SEGMENT_SCALAR_COLUMNS
 from farelens.sources import feed_lines
 from farelens.sources.feed_store import FeedStore
@@ -193,8 +194,6 @@ def test_stream_by_drop_day_equals_one_pass(spark, medium_dir):
 
 
 def test_quarantine_query_lists_every_bad_line(spark, medium_dir):
-    from farelens.plans import feeds
-
     path = os.path.join(medium_dir, "quote_feed_lines.parquet")
     rows = [tuple(r.values()) for r in pq.read_table(path).to_pylist()]
     kinds = py_classify(rows)
@@ -221,3 +220,40 @@ def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
     for query in (streams.streaming_quote_ingest, feeds.incremental_feed_ingest):
         whole, parts = query(spark, small_dir).collect(), query(spark, str(tmp_path)).collect()
         assert whole and sorted(map(str, whole)) == sorted(map(str, parts))
+
+
+def test_redelivered_files_leave_the_stored_quotes(spark, tmp_path):
+    # Made-up drop files: two redelivered ones, one that differs in a single line, and one without quotes.
+    header, quote = ",".join(NAMES), ",".join({"legId": "L1", "searchDate": "2023-04-01", "flightDate": "2023-04-09"}.get(n, "") for n in NAMES)
+    contents = {
+        "landing/quotes/2023-04-03/quotes-b.csv": [header, quote, quote],
+        "landing/quotes/2023-04-02/quotes-z.csv": [header, quote, quote],
+        "landing/quotes/2023-04-03/quotes-a.csv": [header, quote, quote],
+        "landing/quotes/2023-04-05/quotes-c.csv": [header, quote, quote.replace("L1", "L2")],
+        "landing/quotes/2023-04-05/quotes-d.csv": [header],
+        "landing/quotes/2023-04-06/quotes-d.csv": [header],
+    }
+    rows = [(name, i, line) for name, lines in contents.items() for i, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "fileName string, lineNumber int, line string").write.parquet(str(tmp_path / "quote_feed_lines.parquet"))
+    expected = [
+        ("landing/quotes/2023-04-03/quotes-a.csv", "landing/quotes/2023-04-02/quotes-z.csv", 2),
+        ("landing/quotes/2023-04-03/quotes-b.csv", "landing/quotes/2023-04-02/quotes-z.csv", 2),
+        ("landing/quotes/2023-04-06/quotes-d.csv", "landing/quotes/2023-04-05/quotes-d.csv", 0),
+    ]
+    for _ in range(2):
+        assert sorted(map(tuple, feeds.redelivered_file_cleanup(spark, str(tmp_path)).collect())) == expected
+        left = feeds._store(spark, "redelivered_file_cleanup", str(tmp_path)).quotes()
+        assert sorted(row.fileName[-14:] for row in left.collect()) == ["2/quotes-z.csv"] * 2 + ["5/quotes-c.csv"] * 2
+
+
+def test_redelivered_files_match_whole_file_comparison(spark, medium_dir):
+    lines = spark.read.parquet(os.path.join(medium_dir, "quote_feed_lines.parquet"))
+    files = {}
+    for row in sorted(lines.collect(), key=lambda row: (row.fileName, row.lineNumber)):
+        files.setdefault(row.fileName, []).append((row.lineNumber, row.line))
+    originals = {}
+    for name in sorted(files):  # names start with the drop day
+        originals.setdefault(tuple(files[name]), name)
+    expected = {name: originals[tuple(text)] for name, text in files.items() if originals[tuple(text)] != name}
+    found = feed_lines.redelivered_files(lines).collect()
+    assert expected and {row.fileName: row.originalFile for row in found} == expected and len(found) == len(expected)
