@@ -64,17 +64,19 @@ class FeatureEncoder:
         return names + list(NUMERIC_FEATURES)
 
 
-def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> list[list[str]]:
+def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS, weight: str | None = None) -> list[list[str]]:
     """Codes of each column by frequency (ties by code point), as a list per
-    column. One scan counts the codes; the encoder holds every one of them, so
-    all reach the driver."""
+    column. A row counts once, or as often as its `weight` column says. One scan
+    counts the codes; the encoder holds every one of them, so all reach the
+    driver."""
+    times = F.col(weight) if weight else F.lit(1)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("code")) for c in columns]))
     counts = (
-        df.select(pairs.alias("p"))
-        .select("p.column", "p.code")
+        df.select(pairs.alias("p"), times.alias("times"))
+        .select("p.column", "p.code", "times")
         .where(F.col("code").isNotNull())
         .groupBy("column", "code")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("times").alias("rows"))
     )
     found: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in counts.collect():
@@ -82,8 +84,9 @@ def airport_labels(df: DataFrame, columns: Sequence[str] = AIRPORT_COLUMNS) -> l
     return [[code for _, code in sorted(found[c])] for c in columns]
 
 
-def fit_feature_encoder(train: DataFrame, output_col: str = "features") -> FeatureEncoder:
-    """Learn the airport codes from `train` and build the feature pipeline.
+def fit_feature_encoder(train: DataFrame, output_col: str = "features", weight: str | None = None) -> FeatureEncoder:
+    """Learn the airport codes from `train`, whose rows count as often as
+    `weight` says, and build the feature pipeline.
 
     Each column keeps every code but the least frequent one; the rest,
     unseen codes and null included, map to the 'unknown' index, which the
@@ -91,7 +94,7 @@ def fit_feature_encoder(train: DataFrame, output_col: str = "features") -> Featu
     """
     index_cols = [f"{c}_idx" for c in AIRPORT_COLUMNS]
     slot_cols = [f"{c}_slots" for c in AIRPORT_COLUMNS]
-    labels = airport_labels(train)
+    labels = airport_labels(train, weight=weight)
     kept = [codes[:-1] for codes in labels]
     # A column with a single code carries no information and gets no slots.
     encoded = [i for i, codes in enumerate(kept) if codes]

@@ -48,6 +48,19 @@ def test_forest_beats_mean_and_stays_in_range(spark, eligible):
     assert all(w >= 0 for w in weights) and sum(weights) == pytest.approx(1.0, abs=1e-6)
 
 
+def test_forest_learns_from_cases_instead_of_quotes(spark, eligible):
+    train = eligible.select(*models.feat.AIRPORT_COLUMNS, *models.feat.NUMERIC_FEATURES, "totalFare")
+    merged = rf.merge_near_cases(rf.fare_cases(train))
+    fares = train.agg(F.count("*"), F.sum(F.col("totalFare").cast("double"))).first()
+    assert tuple(merged.agg(F.sum("rows"), F.sum("fares")).first()) == tuple(fares)
+    assert max(merged.agg(*[F.count_distinct(c) for c in models.feat.NUMERIC_FEATURES]).first()) <= rf.BINS
+
+
+def test_nearest_value(spark):
+    found = spark.range(9).select(rf.nearest("id", [1.0, 4.0, 6.0]), rf.nearest("id", [2.0])).collect()
+    assert [tuple(r) for r in found] == [(v, 2.0) for v in (1.0, 1.0, 1.0, 4.0, 4.0, 4.0, 6.0, 6.0, 6.0)]
+
+
 def test_unseen_null_and_lower_case_airports_score(spark, eligible):
     model = rf.fit_fare_model(eligible, num_trees=5, seed=1)
     # Made-up requests with codes the model never saw.
