@@ -124,3 +124,24 @@ def pearson(x: Column, y: Column) -> Column:
 def correlations(df: DataFrame, target: str, others: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row: the correlation of `target` with each of `others`."""
     return df.agg(*[pearson(F.col(target), F.col(o)).alias(n) for o, n in zip(others, names)])
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 over all values of a row; equal rows, with nulls equal, share it.
+
+    The lengths of all values, `-` for null, come before the values, so that no
+    two different rows give the same text.
+    """
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [(F.col(c) + F.lit(0.0) if t in ("float", "double") else F.col(c)).cast("string") for c, t in df.dtypes]
+    lengths = [F.coalesce(F.octet_length(v).cast("string"), F.lit("-")) for v in values]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *values).cast("binary"), 256))
+
+
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row: `rows`, the number of rows minus that of distinct rows.
+
+    Only digests are shuffled, however wide the rows are.
+    """
+    copies = df.select(row_digest(df).alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    return copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"))

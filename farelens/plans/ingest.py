@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import duration_minutes, is_known_equipment
 from farelens.operators.curation import curate
+from farelens.operators.profiling import repeated_rows
 from farelens.plans.inputs import CURATED_QUOTES_SQL, itineraries
 from farelens.schema import CURATED_COLUMNS, RAW_COLUMNS, STORED_COLUMNS
 from farelens.session import state_path
@@ -68,14 +69,7 @@ def quote_validation_report(spark: SparkSession, folder: str) -> DataFrame:
             F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("rows")) for name, _ in checks])
         ).alias("c")
     ).select("c.check", "c.rows")
-    # Exact copies share a hash, so only rows whose hash repeats are compared
-    # in all 27 columns (nulls compare equal).
-    hashed = raw.select("*", F.xxhash64(*RAW_COLUMNS).alias("rowHash"))
-    suspects = hashed.groupBy("rowHash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rowHash")
-    copies = hashed.join(suspects, "rowHash", "left_semi").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.agg(
-        F.lit("repeated_rows").alias("check"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows")
-    )
+    repeated = repeated_rows(raw.select(*RAW_COLUMNS)).select(F.lit("repeated_rows").alias("check"), "rows")
     return stacked.unionByName(repeated)
 
 
