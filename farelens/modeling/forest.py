@@ -62,7 +62,7 @@ def fare_cases(rows: DataFrame, *keys: str) -> DataFrame:
     """
     fare = F.col(LABEL).cast("double")
     cases = rows.groupBy(*keys, *AIRPORT_COLUMNS, *NUMERIC_FEATURES).agg(F.count(F.lit(1)).alias("rows"), F.sum(fare).alias("fares"))
-    return cases.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return cases.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def nearest(column: str, values: Sequence[float]) -> Column:
@@ -83,7 +83,7 @@ def merge_near_cases(cases: DataFrame) -> DataFrame:
     numbers = [nearest(c, sorted(set(q))).alias(c) for c, q in zip(NUMERIC_FEATURES, quantiles)]
     merged = cases.select(*AIRPORT_COLUMNS, *numbers, "rows", "fares").groupBy(*AIRPORT_COLUMNS, *NUMERIC_FEATURES)
     totals = merged.agg(F.sum("rows").alias("rows"), F.sum("fares").alias("fares"))
-    return totals.coalesce(cases.sparkSession.sparkContext.defaultParallelism)
+    return totals.repartition(cases.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_fare_model(train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEFAULT_SEED, **forest_params) -> FareModel:
