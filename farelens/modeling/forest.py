@@ -88,9 +88,21 @@ def merge_near_cases(cases: DataFrame) -> DataFrame:
 
 def fit_fare_model(train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEFAULT_SEED, **forest_params) -> FareModel:
     """Fit encoders and a regression forest on the quotes in `train`."""
+    return fit_with_mean_fare(train, num_trees, seed, **forest_params)[0]
+
+
+def fit_with_mean_fare(
+    train: DataFrame, num_trees: int = NUM_TREES, seed: int = DEFAULT_SEED, **forest_params
+) -> tuple[FareModel, int, float]:
+    """The model fitted on `train`, the number of its quotes and their mean fare.
+
+    All three come from the cases, so the quotes are read once.
+    """
     cases = fare_cases(train).persist()
     try:
-        return fit_on_cases(cases, num_trees, seed, **forest_params)
+        model = fit_on_cases(cases, num_trees, seed, **forest_params)
+        rows, fares = cases.agg(F.sum("rows"), F.sum("fares")).first()
+        return model, rows, fares / rows
     finally:
         cases.unpersist()
 

@@ -83,9 +83,8 @@ def fare_forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the 100-tree forest on the training legs; report its training error
     next to that of predicting the mean fare."""
     train, _ = _hash_sides(spark, folder)
-    model = rf.fit_fare_model(train, rf.NUM_TREES, SEED)
+    model, _, mean = rf.fit_with_mean_fare(train, rf.NUM_TREES, SEED)
     scored = model.predict(train.select("totalFare", *feat.AIRPORT_COLUMNS, *feat.NUMERIC_FEATURES))
-    mean = train.agg(F.avg(F.col("totalFare").cast("double"))).first()[0]
     return scored.agg(
         F.lit(rf.NUM_TREES).cast("int").alias("numTrees"),
         F.count(F.lit(1)).alias("trainRows"),
@@ -136,9 +135,7 @@ def fare_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """The training job: seeded random 70/30 split, fit on train only, held-out
     RMSE of the forest and of the mean-fare baseline."""
     train, test = splits.random_split(_eligible(spark, folder), 0.7, SEED)
-    model = rf.fit_fare_model(train, rf.NUM_TREES, SEED)
-    mean = train.agg(F.avg(F.col("totalFare").cast("double"))).first()[0]
-    n_train = train.count()
+    model, n_train, mean = rf.fit_with_mean_fare(train, rf.NUM_TREES, SEED)
     scored = model.predict(test)
     return scored.agg(
         F.lit(n_train).cast("bigint").alias("nTrain"),

@@ -56,6 +56,20 @@ def test_forest_learns_from_cases_instead_of_quotes(spark, eligible):
     assert max(merged.agg(*[F.count_distinct(c) for c in models.feat.NUMERIC_FEATURES]).first()) <= rf.BINS
 
 
+def test_fit_reads_the_quotes_once(spark, eligible):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    slim = eligible.select(*models.feat.AIRPORT_COLUMNS, *models.feat.NUMERIC_FEATURES, "totalFare")
+    _, rows, mean = rf.fit_with_mean_fare(slim.mapInArrow(counted, slim.schema), num_trees=2, seed=1)
+    assert read.value == rows == slim.count()
+    assert mean == pytest.approx(slim.agg(F.avg(F.col("totalFare").cast("double"))).first()[0])
+
+
 def test_nearest_value(spark):
     found = spark.range(9).select(rf.nearest("id", [1.0, 4.0, 6.0]), rf.nearest("id", [2.0])).collect()
     assert [tuple(r) for r in found] == [(v, 2.0) for v in (1.0, 1.0, 1.0, 4.0, 4.0, 4.0, 6.0, 6.0, 6.0)]
