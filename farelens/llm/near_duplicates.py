@@ -43,6 +43,8 @@ SECOND_BRANCH = 4
 #: How far below the wanted similarity a sketch's estimate may lie: over 3 standard deviations.
 MARGIN = 0.11
 SKETCH_CHUNK = 1 << 14
+#: Full sets passed on together; they take more memory than their texts.
+SETS_AT_ONCE = 500
 #: Shingles in a block of a large node, and how many each member counts besides its own.
 BLOCK_SHINGLES = 1 << 19
 MEMBER_SHINGLES = 1 << 9
@@ -191,9 +193,11 @@ def full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame, width:
         for batch in batches:
             likely = has_bit(bits.value, batch.column("text_hash").to_numpy() & ((1 << BITMAP_BITS) - 1))
             batch = batch.filter(pa.array(likely))
-            found = [shingle_set(text.as_py() or "", width).tobytes() for text in batch.column("text")]
-            columns = [batch.column("key"), batch.column("text_hash"), pa.array(found, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "shingles"])
+            for start in range(0, batch.num_rows, SETS_AT_ONCE):
+                part = batch.slice(start, SETS_AT_ONCE)
+                found = [shingle_set(text.as_py() or "", width).tobytes() for text in part.column("text")]
+                columns = [part.column("key"), part.column("text_hash"), pa.array(found, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "shingles"])
 
     kind = documents.schema["key"].dataType.simpleString()
     found = documents.mapInArrow(sets, f"key {kind}, text_hash long, shingles binary")
