@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,6 +78,21 @@ def has_bit(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def parted(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` whose hash in `column` is among those of `wanted`, and the rest.
+
+    A bitmap tells them apart, so nothing is moved. The first part may hold a
+    few rows of other hashes that share a place in it. Hashes must not be null.
+    """
+    bits = set_bits(wanted, F.pmod(column, F.lit(1 << BITMAP_BITS)))
+
+    @F.arrow_udf("boolean")
+    def known(hashes: pa.Array) -> pa.Array:
+        return pa.array(has_bit(bits.value, hashes.to_numpy() & ((1 << BITMAP_BITS) - 1)))
+
+    return rows.where(known(column)), rows.where(~known(column))
+
+
 def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """`rows` with column `name`: 0, 1, 2, ... within each value of `keys`.
 

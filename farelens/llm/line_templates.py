@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.llm.common import WORD_PATTERN, written
+from farelens.llm.common import WORD_PATTERN, parted, written
 from farelens.llm.components import connected_components
 from farelens.llm.near_duplicates import sketch
 from farelens.llm.shingles import shingle_set
@@ -187,16 +187,19 @@ def drop_template_lines(documents: DataFrame) -> DataFrame:
 
     All rows and other columns stay; a text may end up empty, and null stays
     null. Texts without such lines stay as they are to the byte. A document
-    counts once however many copies and versions it has. `documents` is read three times.
+    counts once however many copies and versions it has. `documents` is read
+    four times; only those that lose lines are moved.
     """
     own = documents.select(F.struct("*").alias("own"), "text", F.xxhash64("text").alias("text_hash"))
-    joined = own.hint("merge").join(template_lines(own), "text_hash", "left")
+    lines = template_lines(own)
+    listed, others = parted(own, lines, "text_hash")
+    joined = listed.hint("merge").join(lines, "text_hash", "left")
     number = lambda line, i: ~F.array_contains("lines", i)
     left = F.array_join(F.filter(F.split("text", "\n", -1), number), "\n")
     text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(left)
-    return joined.select(
-        *[text.alias(c) if c.lower() == "text" else F.col("own").getField(c).alias(c) for c in documents.columns]
-    )
+    field = lambda c: F.col("own").getField(c).alias(c)
+    shortened = joined.select(*[text.alias(c) if c.lower() == "text" else field(c) for c in documents.columns])
+    return shortened.union(others.select(*map(field, documents.columns)))
 
 
 def documents_without_templates(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from farelens.llm import components, line_quality, line_templates, near_duplicates, source_mix, toxicity
+from farelens.llm import common, components, line_quality, line_templates, near_duplicates, source_mix, toxicity
 
 WORDS = [f"{a}{b}{c}" for a in "bdfglm" for b in "aeiou" for c in "nrstk"]
 DOCUMENTS = "doc_id long, text string, source string, own string, lines int, class string"
@@ -86,6 +86,16 @@ def test_very_long_text_and_repeated_rows(spark):
     assert sorted(((row.doc_id, row.text) for row in found), key=str) == sorted(rows, key=str)
 
 
+def test_rows_are_parted_by_known_hashes(spark):
+    """Only the wanted rows are in the first part, negative hashes and repeated rows included."""
+    rows = spark.createDataFrame([(h, h % 7) for h in (*range(-50, 50), 3, 4)], "hash long, own long")
+    listed, others = common.parted(rows, rows.where("own = 3"), "hash")
+    assert sorted(r.own for r in listed.collect()) == [3] * rows.where("own = 3").count()
+    assert listed.union(others).exceptAll(rows).isEmpty() and listed.count() + others.count() == rows.count()
+    nothing, all_rows = common.parted(rows, rows.limit(0), "hash")
+    assert nothing.isEmpty() and all_rows.count() == rows.count()
+
+
 def test_no_lines_in_empty_table(spark):
     assert line_templates.drop_template_lines(documents(spark, [])).collect() == []
 
