@@ -135,7 +135,8 @@ def document_versions(texts: DataFrame) -> DataFrame:
     hashes = lambda i: F.substring(F.col("sketch"), i * 4 * BAND + 1, F.lit(4 * BAND))
     bands = sketches.select("text_hash", F.explode(F.transform(places, lambda i: F.xxhash64(i, hashes(i)))).alias("band"))
     firsts = written(bands.groupBy("band").agg(F.min("text_hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-bands")
-    pairs = written(bands.join(firsts, "band").where("text_hash != first").select(F.col("text_hash").alias("a"), F.col("first").alias("b")).distinct(), "band-pairs")
+    met, _ = parted(bands, firsts, "band")
+    pairs = written(met.join(firsts, "band").where("text_hash != first").select(F.col("text_hash").alias("a"), F.col("first").alias("b")).distinct(), "band-pairs")
     sides = pairs.join(sketches.toDF("a", "sketch", "short"), "a").join(sketches.toDF("b", "_sketch", "_short"), "b")
     sides = sides.select("a", "b", "sketch", "_sketch", (F.col("short") | F.col("_short")).alias("short"))
     links = written(sides.mapInArrow(alike, "a long, b long"), "version-links")
@@ -152,7 +153,8 @@ def shared(rows: DataFrame, *key: str) -> DataFrame:
 def recurring_lines(lines: DataFrame) -> DataFrame:
     """`text_hash` and `line` of the lines to drop: those whose template is in `least` or more documents."""
     leaves = written(shared(lines, "leaf").drop("first"), "shared-leaves")
-    lines = written(lines.join(leaves, "leaf"), "shared-lines")
+    met, _ = parted(lines, leaves, "leaf")
+    lines = written(met.join(leaves, "leaf"), "shared-lines")
     fields = lines.select("text_hash", "line", "document", "least", "leaf", F.posexplode("fields").alias("place", "field"))
     constant = written(shared(fields, "leaf", "place", "field").drop("first"), "constant-fields")
     found = (
