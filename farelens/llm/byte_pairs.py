@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CERTAIN_BORDER = re.compile(r"(?<=[\w.,;:!?])(?=[ \t\r\n])")
 LEAF_CHARS = 16_384
 FIRST_WINDOW = 64
+#: Texts whose ids are passed on together; as Python numbers ids take many times the memory of their texts.
+TEXTS_AT_ONCE = 256
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -95,12 +97,18 @@ class BytePairCodec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def encoder(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Adds the column `ids` to batches with a column `text`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [codec.encode(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -119,7 +127,7 @@ def decoder(ranks_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(ranks_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [codec.decode(ids.values.to_pylist()).decode() for ids in batch.column("ids")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 

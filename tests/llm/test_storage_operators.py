@@ -6,9 +6,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,23 @@ def test_encoded_rows(spark):
         assert (row.n_tokens, row.decoded_sha256) == (counts[row.doc_id], hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_encoding_and_decoding_hold_few_texts_at_once():
+    ranks, texts = byte_pairs.default_ranks(), [f"{i} " + "a b c d " * 125 for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        byte_pairs.BytePairCodec(ranks)
+        codec = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        encoded = list(byte_pairs.encoder(ranks)(iter([batch])))
+        decoded = list(byte_pairs.decoder(ranks)(iter([pa.Table.from_batches(encoded).combine_chunks().to_batches()[0]])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pa.Table.from_batches(decoded)["text"].to_pylist() == texts
+    assert peak < codec + 10e6
+
+
 def test_shards_are_even_and_places_gapless(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, rng.randint(16, 3000), "x") for i in range(3000)] + [(None, 50, "x")] * 3 + [(1, 9000, "y")] * 2
