@@ -28,8 +28,10 @@ from farelens.sources.tables import read_table
 
 #: A to Z in lower case, tabs as spaces, and what ends a piece of text as line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
-#: Texts of about so many bytes are counted together before their counts are passed on.
-BYTES_AT_ONCE = 1 << 24
+#: Texts of about so many bytes are counted together, which takes some 20 times their memory.
+BYTES_AT_ONCE = 1 << 22
+#: Counts passed on together.
+COUNTS_AT_ONCE = 1 << 16
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -73,12 +75,14 @@ def counter(filters: list[Broadcast]) -> Callable[[Iterator[pa.RecordBatch]], It
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, texts in waiting.items():
                 names, counts = phrase_counts(lang.encode(), texts, known)
-                phrases = names.cast(pa.large_string()).cast(pa.string())
-                columns = [pa.repeat(lang, len(names)), phrases, pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+                for start in range(0, len(names), COUNTS_AT_ONCE):
+                    phrases = names.slice(start, COUNTS_AT_ONCE).cast(pa.large_string()).cast(pa.string())
+                    columns = [pa.repeat(lang, len(phrases)), phrases, pa.array(counts[start : start + COUNTS_AT_ONCE], pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+                text = text.as_py()
                 waiting.setdefault(lang, []).append(text)
                 size += len(text)
                 if size >= BYTES_AT_ONCE:
@@ -161,7 +165,7 @@ def collocations(documents: DataFrame, least: int = 10, longest: int = 3, covere
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("words").alias("n"), F.col("cut.score").cast("long")
+        "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("words").alias("n"), F.col("cut.score").cast("long").alias("score")
     )
 
 

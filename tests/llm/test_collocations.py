@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.llm.collocations import collocations
+from farelens.llm.collocations import COUNTS_AT_ONCE, collocations, counter
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, n long"
 
@@ -72,3 +74,22 @@ def test_scores_of_huge_counts_are_exact(spark):
     a, l, r = 10**14 + 7, 10**14 + 9, 3 * 10**14 + 1
     row = spark.range(1).select(F.lit(a).alias("n"), F.array(F.lit(l)).alias("firsts"), F.array(F.lit(r)).alias("lasts"))
     assert row.select(weakest_cut().alias("cut")).first().cut.score == 1_000_000 * a * a // (l * r)
+
+
+def test_results_are_named(spark):
+    names = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+    assert collocations(spark.createDataFrame([], SCHEMA)).columns == names
+
+
+def test_counting_takes_little_memory_and_passes_on_small_batches():
+    texts = [" ".join(f"w{i * 1000 + k}" for k in range(1000)) for i in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        sizes = [(part.num_rows, sum(part.column("n").to_pylist())) for part in counter([])(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert max(rows for rows, _ in sizes) <= COUNTS_AT_ONCE
+    assert sum(n for _, n in sizes) == 1_500_000
+    assert peak < 60e6
