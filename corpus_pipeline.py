@@ -35,8 +35,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     rows = common.with_row_identity(docs)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW)
     groups = near_duplicates.near_duplicate_groups(rows.select(key.alias("key"), "text"))
-    kept = common.written(groups.where("key = group").select("key.row_file", "key.row_number"), "kept-documents")
-    return rows.join(kept, ROW).select(*docs.columns)
+    kept = F.when(F.col("key") == F.col("group"), 1).otherwise(0).alias("copies")
+    times = common.written(groups.select("key.row_file", "key.row_number", kept), "kept-documents")
+    return common.repeated(rows, times, ROW).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +48,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
         "word-counts",
     )
     mix = source_mix.mix_sources(sizes, ["doc_id", "text_hash"])
-    taken = common.written(mix.where("copies > 0").select(*ROW, F.col("copies").alias("mix_copies")), "mix-copies")
-    repeated = rows.join(taken, ROW).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return repeated.select(*docs.columns)
+    times = common.written(mix.select(*ROW, "copies"), "mix-copies")
+    return common.repeated(rows, times, ROW).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NUMBERING_BUCKETS = 4096
 #: Places in a bitmap, which so takes 16 MB.
 BITMAP_BITS = 27
+#: Copies that a single bit in a group of four stands for; -1 where keys of different copies meet, or none.
+COPIES_OF_BITS = np.array([-1, 0, 1, -1, 2, -1, -1, -1, 3, -1, -1, -1, -1, -1, -1, -1], np.int32)
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
@@ -93,6 +95,27 @@ def parted(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame,
     return rows.where(known(column)), rows.where(~known(column))
 
 
+def repeated(rows: DataFrame, times: DataFrame, key: list[str]) -> DataFrame:
+    """Every row of `rows` as often as `times` says, which has the `copies`
+    (0 to 3) of each `key` once. Keys must not be null.
+
+    A bitmap holds the copies by the hash of the key, so that rows stay where
+    they are. Only those whose place in it also belongs to a key with other
+    copies are moved and joined. Both are read twice.
+    """
+    slots = (1 << BITMAP_BITS) // 4
+    bits = set_bits(times, F.pmod(F.xxhash64(*key), F.lit(slots)) * 4 + F.col("copies"))
+
+    @F.arrow_udf("int")
+    def known(hashes: pa.Array) -> pa.Array:
+        places = hashes.to_numpy() & (slots - 1)
+        return pa.array(COPIES_OF_BITS[bits.value[places >> 1] >> (places % 2 * 4).astype(np.uint8) & 15])
+
+    copies = known(F.xxhash64(*key))
+    copied = lambda found, count: found.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), count)).alias("_copy")).select(*rows.columns)
+    return copied(rows, copies).union(copied(rows.where(copies < 0).join(times.select(*key, "copies"), key), F.col("copies")))
+
+
 def numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """`rows` with column `name`: 0, 1, 2, ... within each value of `keys`.
 

@@ -137,7 +137,8 @@ def document_versions(texts: DataFrame) -> DataFrame:
     firsts = written(bands.groupBy("band").agg(F.min("text_hash").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-bands")
     met, _ = parted(bands, firsts, "band")
     pairs = written(met.join(firsts, "band").where("text_hash != first").select(F.col("text_hash").alias("a"), F.col("first").alias("b")).distinct(), "band-pairs")
-    sides = pairs.join(sketches.toDF("a", "sketch", "short"), "a").join(sketches.toDF("b", "_sketch", "_short"), "b")
+    paired, _ = parted(sketches, pairs.select(F.explode(F.array("a", "b")).alias("text_hash")), "text_hash")
+    sides = pairs.join(paired.toDF("a", "sketch", "short"), "a").join(paired.toDF("b", "_sketch", "_short"), "b")
     sides = sides.select("a", "b", "sketch", "_sketch", (F.col("short") | F.col("_short")).alias("short"))
     links = written(sides.mapInArrow(alike, "a long, b long"), "version-links")
     return connected_components(links).select(F.col("vertex").alias("text_hash"), F.col("component").alias("document"))
@@ -179,8 +180,12 @@ def template_lines(documents: DataFrame) -> DataFrame:
     """`text_hash` and the numbers, from 0, of the `lines` that follow a recurring template."""
     texts = documents.select("text_hash", "text").where("text != ''")
     versions = document_versions(texts)
-    lines = texts.mapInArrow(place_lines, LINES).join(versions, "text_hash", "left")
-    lines = written(lines.withColumn("document", F.coalesce("document", "text_hash")), "placed-lines")
+    several, single = parted(texts, versions, "text_hash")
+    known = several.mapInArrow(place_lines, LINES).join(versions, "text_hash", "left")
+    lines = known.withColumn("document", F.coalesce("document", "text_hash")).union(
+        single.mapInArrow(place_lines, LINES).withColumn("document", F.col("text_hash"))
+    )
+    lines = written(lines, "placed-lines")
     return written(recurring_lines(lines).groupBy("text_hash").agg(F.collect_set("line").alias("lines")), "dropped-lines")
 
 
@@ -190,7 +195,7 @@ def drop_template_lines(documents: DataFrame) -> DataFrame:
     All rows and other columns stay; a text may end up empty, and null stays
     null. Texts without such lines stay as they are to the byte. A document
     counts once however many copies and versions it has. `documents` is read
-    four times; only those that lose lines are moved.
+    five times; only those that lose lines are moved.
     """
     own = documents.select(F.struct("*").alias("own"), "text", F.xxhash64("text").alias("text_hash"))
     lines = template_lines(own)

@@ -182,27 +182,22 @@ def compared(least: float, every_pair: bool) -> Callable[[Iterator[pa.RecordBatc
 def full_sets(asked: DataFrame, classes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
     """`class` and all its `shingles` for the asked classes.
 
-    A bitmap of the wanted texts' hashes keeps all others from being moved.
+    A bitmap of each class's first document keeps all others from being moved.
     """
-    wanted = written(
-        classes.join(asked, "class").select("class", F.col("first.key").alias("_key"), F.col("first.text_hash").alias("text_hash")), "wanted-texts"
-    )
-    bits = set_bits(wanted, F.pmod("text_hash", F.lit(1 << BITMAP_BITS)))
+    first = F.xxhash64("first.key", "first.text_hash")
+    bits = set_bits(written(classes.join(asked, "class").select(first.alias("document")), "wanted-texts"), F.pmod("document", F.lit(1 << BITMAP_BITS)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            likely = has_bit(bits.value, batch.column("text_hash").to_numpy() & ((1 << BITMAP_BITS) - 1))
-            batch = batch.filter(pa.array(likely))
-            for start in range(0, batch.num_rows, SETS_AT_ONCE):
-                part = batch.slice(start, SETS_AT_ONCE)
-                found = [shingle_set(text.as_py() or "", width).tobytes() for text in part.column("text")]
-                columns = [part.column("key"), part.column("text_hash"), pa.array(found, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "text_hash", "shingles"])
-
-    kind = documents.schema["key"].dataType.simpleString()
-    found = documents.mapInArrow(sets, f"key {kind}, text_hash long, shingles binary")
-    sets_of = found.join(wanted, "text_hash").where(F.col("key").eqNullSafe(F.col("_key"))).select("class", "shingles")
-    return written(sets_of.dropDuplicates(["class"]), "shingle-sets")
+            likely = has_bit(bits.value, batch.column("document").to_numpy() & ((1 << BITMAP_BITS) - 1))
+            texts = batch.column("text").filter(pa.array(likely))
+            for start in range(0, len(texts), SETS_AT_ONCE):
+                found = [shingle_set(text.as_py() or "", width) for text in texts.slice(start, SETS_AT_ONCE)]
+                columns = [pa.array([made(s) for s in found], pa.binary()) for made in (set_digest, np.ndarray.tobytes)]
+                yield pa.RecordBatch.from_arrays(columns, ["class", "shingles"])
+
+    found = documents.select(F.xxhash64("key", "text_hash").alias("document"), "text").mapInArrow(sets, "class binary, shingles binary")
+    return written(found.join(asked, "class", "left_semi").dropDuplicates(["class"]), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
